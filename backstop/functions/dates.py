@@ -73,7 +73,7 @@ def is_iso_date(col: Column | str) -> Column:
     """True when the text is a real calendar date written YYYY-MM-DD; never null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(
-        c.rlike(ISO_DATE_PATTERN) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull(),
+        c.rlike(ISO_DATE_PATTERN) & F.try_to_date(c, "yyyy-MM-dd").isNotNull(),
         F.lit(False),
     )
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backstop.config import DEFAULT_MONTHS_BACK, DEFAULT_REPORT_DATE, DEFAULT_STATUS, DEFAULT_TARGET_CURRENCY, SQL_RULES
-from backstop.operators import allocation, enrich, pivot, selection
+from backstop.functions.dates import previous_month_end
+from backstop.operators import allocation, analytics, approx, enrich, history, pivot, quality, selection
 from backstop.plans import report
 from backstop.sources.tables import LEDGER, Sources, bind_schema
 
@@ -148,3 +149,155 @@ def guarantee_report_sql_rules_dataframe(
 ) -> DataFrame:
     """The same report through the DataFrame front end with the SQL preset."""
     return _stages(spark, source_dir, report_date, SQL_RULES).report
+
+
+# --- views on the report chain ------------------------------------------------
+
+
+
+def top_guarantors(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE, k: int = 10) -> DataFrame:
+    return analytics.top_guarantors(_stages(spark, source_dir, report_date).report, k)
+
+
+def guarantor_concentration(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    return analytics.guarantor_concentration(_stages(spark, source_dir, report_date).report)
+
+
+def exposure_rollup(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    return analytics.exposure_rollup(_stages(spark, source_dir, report_date).allocations)
+
+
+def exposure_cube(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    return analytics.exposure_cube(_stages(spark, source_dir, report_date).allocations)
+
+
+def receiver_exposure(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    return analytics.receiver_exposure(_stages(spark, source_dir, report_date).converted)
+
+
+def sender_receiver_flows(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    return analytics.sender_receiver_flows(_stages(spark, source_dir, report_date).converted)
+
+
+def exposure_by_initiation_month(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    return analytics.exposure_by_initiation_month(_stages(spark, source_dir, report_date).allocations)
+
+
+def guarantor_co_exposure(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    return analytics.guarantor_co_exposure(_stages(spark, source_dir, report_date).allocations)
+
+
+def approx_distinct_guarantors(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    return approx.approx_distinct_guarantors(_stages(spark, source_dir, report_date).allocations)
+
+
+def approx_allocation_quantiles(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    return approx.approx_allocation_quantiles(_stages(spark, source_dir, report_date).allocations)
+
+
+def approx_top_receivers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    return approx.top_receivers(_src(spark, source_dir).ledger, k)
+
+
+def sampled_class_counts(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE, fraction: float = 0.01, seed: int = 17
+) -> DataFrame:
+    st = _stages(spark, source_dir, report_date)
+    return approx.sampled_class_counts(st.filtered, selection.latest_load_per_transaction, fraction, seed)
+
+
+def exposure_month_over_month(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    now = _stages(spark, source_dir, report_date).report
+    before = _stages(spark, source_dir, previous_month_end(report_date)).report
+    return analytics.month_over_month(now, before)
+
+
+def late_loads_effect(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    return analytics.late_loads(selection.open_transactions(_src(spark, source_dir).ledger, report_date), report_date)
+
+
+def report_stage_counts(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    return report.stage_counts(_stages(spark, source_dir, report_date), _src(spark, source_dir).ledger)
+
+
+def report_paths_diff(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    df_report = _stages(spark, source_dir, report_date).report
+    sql_report = guarantee_report_sql_rules(spark, source_dir, report_date)
+    return analytics.report_paths_diff(df_report, sql_report)
+
+
+def unregistered_receivers(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.unregistered_receivers(
+        selection.open_transactions(s.ledger, report_date), selection.current_registry(s.registry, report_date)
+    )
+
+
+def unconverted_transactions(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    s = _src(spark, source_dir)
+    st = _stages(spark, source_dir, report_date)
+    return analytics.unconverted_by_currency(
+        enrich.unconverted(st.registered, selection.current_rates(s.rates, report_date))
+    )
+
+
+def rate_asof_conversion(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.rate_asof_conversion(_stages(spark, source_dir, report_date).registered, s.rates)
+
+
+# --- quality and history -------------------------------------------------------
+
+
+def ledger_row_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.ledger_row_checks(_src(spark, source_dir).ledger)
+
+
+def guarantor_json_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.guarantor_json_profile(_src(spark, source_dir).ledger)
+
+
+def share_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.share_total_check(_src(spark, source_dir).ledger)
+
+
+def duplicate_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_id_conflicts(_src(spark, source_dir).ledger)
+
+
+def registry_multi_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.registry_multi_country(_src(spark, source_dir).registry)
+
+
+def rate_snapshot_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rate_snapshot_gaps(_src(spark, source_dir).rates)
+
+
+def registry_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.registry_changes(_src(spark, source_dir).registry)
+
+
+def registry_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.registry_validity(_src(spark, source_dir).registry)
+
+
+def transaction_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.transaction_status_history(_src(spark, source_dir).ledger)
+
+
+def rate_daily_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.rate_daily_change(_src(spark, source_dir).rates)
+
+
+def partition_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.partition_lag_profile(_src(spark, source_dir).ledger)

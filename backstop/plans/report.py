@@ -123,3 +123,29 @@ def guarantee_report_sql(
         receiver_registry=registry,
         fx_rates=rates,
     )
+
+
+def stage_counts(stages: ReportStages, ledger: DataFrame) -> DataFrame:
+    """Row counts at each step of one report run, as seven rows.
+
+    Built as a union of single-row aggregates, so Spark runs it as one job.
+    """
+    steps = [
+        ("read", ledger),
+        ("filtered", stages.filtered),
+        ("deduplicated", stages.open),
+        ("registered", stages.registered),
+        ("converted", stages.converted),
+        ("allocations", stages.allocations),
+        ("reported", stages.report),
+    ]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("stage"), F.lit(i).cast("int").alias("step"), "row_count"
+        )
+        for i, (name, df) in enumerate(steps, start=1)
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
