@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from backstop.config import DEFAULT_MONTHS_BACK, DEFAULT_REPORT_DATE, DEFAULT_STATUS, DEFAULT_TARGET_CURRENCY, SQL_RULES
 from backstop.functions.dates import previous_month_end
 from backstop.operators import allocation, analytics, approx, enrich, history, pivot, quality, selection
-from backstop.plans import report
+from backstop.plans import current_state, report, runs
+from backstop.session import new_run_dir
+from backstop.sources import files
+from backstop.streaming import ingest, payload, views
 from backstop.sources.tables import LEDGER, Sources, bind_schema
 
 
@@ -301,3 +304,113 @@ def rate_daily_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partition_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.partition_lag_profile(_src(spark, source_dir).ledger)
+
+
+# --- sinks and sources ------------------------------------------------------------
+
+
+def guarantee_report_overwrite(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE, target: str | None = None
+) -> DataFrame:
+    """Write D's report into a folder partitioned by report date, replacing
+    only D's partition, and return D's rows read back."""
+    s = _src(spark, source_dir)
+    target = target or new_run_dir(spark, "guarantees")
+    return runs.overwrite_report(spark, s.ledger, s.registry, s.rates, target, report_date)
+
+
+def guarantee_report_backfill(
+    spark: SparkSession,
+    source_dir: str,
+    first: str = "2024-02-29",
+    last: str = "2025-06-30",
+    target: str | None = None,
+) -> DataFrame:
+    """Backfill the report for every month-end in [first, last]; finished
+    dates are skipped on a rerun against the same target."""
+    s = _src(spark, source_dir)
+    target = target or new_run_dir(spark, "guarantees_backfill")
+    runs.backfill_reports(spark, s.ledger, s.registry, s.rates, target, first, last)
+    return runs.read_backfill(spark, target, first, last)
+
+
+def ledger_file_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the raw ledger files, quarantine rows breaking the source
+    constraints and store good rows by partition date; return the good rows."""
+    from backstop.sources.tables import table_path
+
+    target = target or new_run_dir(spark, "ledger_ingest")
+    files.ingest_ledger_files(spark, table_path(source_dir, "txn_ledger"), target)
+    return files.read_ingested(spark, target, "good")
+
+
+# --- the feed -------------------------------------------------------------------------
+
+
+def _accepted(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payload.accepted_messages(_src(spark, source_dir).feed)
+
+
+def _ingest(spark: SparkSession, source_dir: str, work: str, max_files_per_trigger: int | None = None) -> str:
+    target = f"{work}/messages"
+    ingest.ingest_feed(
+        spark, source_dir, target, f"{work}/checkpoints/ingest", file_glob="txn_feed.parquet",
+        max_files_per_trigger=max_files_per_trigger,
+    )
+    return target
+
+
+def feed_stream_ingest(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Ingest the feed as a stream and return the accepted messages stored."""
+    work = work or new_run_dir(spark, "feed")
+    return ingest.read_ingested(spark, _ingest(spark, source_dir, work), "accepted")
+
+
+def feed_dedup_stream(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Deliveries per message id, maintained by a streaming aggregate."""
+    work = work or new_run_dir(spark, "feed_dedup")
+    stream = ingest.feed_stream(spark, source_dir, "txn_feed.parquet")
+    ingest.aggregate_stream(views.delivery_updates(stream), f"{work}/changelog", f"{work}/checkpoints/dedup")
+    return ingest.latest_from_changelog(spark, f"{work}/changelog", ["message_id"], views.DEDUP_SCHEMA)
+
+
+def feed_current_status(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Newest status per transaction, maintained over the ingested feed as a stream."""
+    work = work or new_run_dir(spark, "feed_status")
+    target = _ingest(spark, source_dir, work)
+    updates = views.status_updates(ingest.accepted_stream(spark, target))
+    ingest.aggregate_stream(updates, f"{work}/changelog", f"{work}/checkpoints/status")
+    return ingest.latest_from_changelog(spark, f"{work}/changelog", ["transaction_id"], views.STATUS_SCHEMA)
+
+
+def feed_window_volume(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Hourly event-time volume per country over the ingested feed as a stream."""
+    work = work or new_run_dir(spark, "feed_volume")
+    target = _ingest(spark, source_dir, work)
+    updates = views.volume_updates(ingest.accepted_stream(spark, target))
+    ingest.aggregate_stream(updates, f"{work}/changelog", f"{work}/checkpoints/volume")
+    return ingest.latest_from_changelog(spark, f"{work}/changelog", ["window_start", "country"], views.VOLUME_SCHEMA)
+
+
+def feed_late_arrivals(spark: SparkSession, source_dir: str, threshold_seconds: float = 3600) -> DataFrame:
+    return views.late_arrivals(_accepted(spark, source_dir), threshold_seconds)
+
+
+def feed_arrival_lag_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return views.arrival_lag_stats(_accepted(spark, source_dir))
+
+
+def feed_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    feed = _src(spark, source_dir).feed
+    return views.file_audit(feed, payload.accepted_messages(feed).select("message_id"))
+
+
+def feed_upsert_ledger(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Merge the feed's newest state per transaction into a current-state
+    copy of the ledger and return the merged table."""
+    work = work or new_run_dir(spark, "current_state")
+    s = _src(spark, source_dir)
+    path = f"{work}/state"
+    current_state.create_state(selection.dedup_by_key(s.ledger), path)
+    current_state.merge_feed(spark, path, payload.accepted_messages(s.feed))
+    return current_state.current_state_view(spark, path)
