@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backstop.config import DEFAULT_MONTHS_BACK, DEFAULT_REPORT_DATE, DEFAULT_STATUS, DEFAULT_TARGET_CURRENCY, SQL_RULES
 from backstop.functions.dates import previous_month_end
-from backstop.operators import allocation, analytics, approx, enrich, history, pivot, quality, selection
+from backstop.operators import allocation, analytics, approx, enrich, graph, history, pivot, quality, selection
 from backstop.plans import current_state, report, runs
 from backstop.session import new_run_dir
 from backstop.sources import files
@@ -414,3 +414,14 @@ def feed_upsert_ledger(spark: SparkSession, source_dir: str, work: str | None =
     current_state.create_state(selection.dedup_by_key(s.ledger), path)
     current_state.merge_feed(spark, path, payload.accepted_messages(s.feed))
     return current_state.current_state_view(spark, path)
+
+
+# --- graphs --------------------------------------------------------------------------
+
+
+def guarantor_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graph.guarantor_clusters(_src(spark, source_dir).ledger)
+
+
+def payment_graph_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graph.payment_graph_rank(selection.dedup_by_key(_src(spark, source_dir).ledger))

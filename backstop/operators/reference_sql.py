@@ -446,3 +446,18 @@ FROM txn_ledger
 WHERE regexp_full_match(partition_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(partition_date, '%Y-%m-%d') IS NOT NULL
 GROUP BY 1
 """
+
+GUARANTOR_CLUSTERS_SQL = f"""{STRICT_CHAIN_SQL},
+lists AS (SELECT list_distinct(list_transform(parsed, lambda e: e.name)) AS names FROM strict WHERE len(parsed) > 0),
+nodes AS (SELECT DISTINCT unnest(names) AS node FROM lists),
+pairs AS (SELECT DISTINCT list_min(names) AS a, unnest(names) AS b FROM lists),
+edges AS (SELECT a AS src, b AS dst FROM pairs WHERE a <> b UNION SELECT b, a FROM pairs WHERE a <> b),
+reach(node, other) AS (
+  WITH RECURSIVE r(node, other) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, e.dst FROM r JOIN edges e ON e.src = r.other)
+  SELECT * FROM r),
+comp AS (SELECT node, min(other) AS cluster FROM reach GROUP BY node)
+SELECT node AS guarantor_name, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM comp
+"""

@@ -64,6 +64,7 @@ CHECKED = {
     "guarantee_report_backfill": run_ref.GUARANTEE_REPORT_BACKFILL_SQL,
     "ledger_file_ingest": run_ref.LEDGER_FILE_INGEST_SQL,
     "feed_upsert_ledger": run_ref.FEED_UPSERT_LEDGER_SQL,
+    "guarantor_clusters": ref.GUARANTOR_CLUSTERS_SQL,
 }
 
 # Differences of two large double totals lose the low digits in any engine.
