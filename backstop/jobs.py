@@ -10,10 +10,11 @@ holds one Parquet file or folder per table: ``txn_ledger``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backstop.config import DEFAULT_MONTHS_BACK, DEFAULT_REPORT_DATE, DEFAULT_STATUS, DEFAULT_TARGET_CURRENCY, SQL_RULES
 from backstop.functions.dates import previous_month_end
-from backstop.operators import allocation, analytics, approx, enrich, graph, history, pivot, quality, selection
+from backstop.operators import allocation, analytics, approx, enrich, graph, history, models, pivot, quality, selection
 from backstop.plans import current_state, report, runs
 from backstop.session import new_run_dir
 from backstop.sources import files
@@ -425,3 +426,42 @@ def guarantor_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_graph_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.payment_graph_rank(selection.dedup_by_key(_src(spark, source_dir).ledger))
+
+
+# --- scores and forecasts ----------------------------------------------------------------
+
+
+def amount_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.amount_anomaly_scores(selection.dedup_by_key(_src(spark, source_dir).ledger))
+
+
+def closure_propensity_model(spark: SparkSession, source_dir: str, horizon_days: int = 30) -> DataFrame:
+    """Scores of every example from a model trained on a random 80%."""
+    scores, _ = models.closure_propensity(_src(spark, source_dir).ledger, horizon_days)
+    return scores
+
+
+def exposure_forecast(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE, months: int = 12
+) -> DataFrame:
+    """Forecast next month-end totals from the reports of the last ``months``
+    month-ends up to D (one plan: the per-date reports are unioned)."""
+    import datetime as _dt
+
+    from backstop.functions.dates import month_ends, resolve_report_date
+
+    d = _dt.date.fromisoformat(resolve_report_date(report_date))
+    start = _dt.date(d.year - (months // 12) - 1, d.month, 1).isoformat()
+    dates = month_ends(start, d.isoformat())[-months:]
+    s = _src(spark, source_dir)
+    parts = []
+    for i, day in enumerate(dates):
+        rep = report.guarantee_report(s.ledger, s.registry, s.rates, day)
+        parts.append(rep.select("guarantor_name", "country", F.lit(i).alias("month_index"),
+                                analytics.report_total(rep).alias("total")))
+    history = parts[0]
+    for p in parts[1:]:
+        history = history.unionByName(p)
+    nxt = month_ends(d.isoformat(), (d + _dt.timedelta(days=62)).isoformat())
+    following = [x for x in nxt if x > dates[-1]][0]
+    return models.exposure_trend(history, following)
