@@ -465,3 +465,23 @@ def exposure_forecast(
     nxt = month_ends(d.isoformat(), (d + _dt.timedelta(days=62)).isoformat())
     following = [x for x in nxt if x > dates[-1]][0]
     return models.exposure_trend(history, following)
+
+
+def streaming_exposure_view(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE, work: str | None = None
+) -> DataFrame:
+    """The exposure report for D's rules over the ledger's current state as
+    changed by the feed, maintained incrementally by two streaming queries."""
+    from backstop.streaming import exposure_view
+
+    work = work or new_run_dir(spark, "exposure_view")
+    s = _src(spark, source_dir)
+    ledger_dir = f"{work}/ledger_current"
+    selection.dedup_by_key(s.ledger).write.mode("overwrite").parquet(ledger_dir)
+    messages = _ingest(spark, source_dir, work)
+    exposure_view.run_exposure_view(
+        spark, ledger_dir, messages,
+        selection.current_registry(s.registry, report_date), selection.current_rates(s.rates, report_date),
+        report_date, work,
+    )
+    return exposure_view.read_view(spark, work, report_date)
