@@ -57,3 +57,15 @@ def first_per_key(
         F.col(f"_best._v{i}").alias(c) for i, c in enumerate(columns)
     ]
     return best.select(*out)
+
+
+def with_computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Catalyst inlines a projected expression into every later reference and
+    into filters it pushes down, so an expensive parse (JSON, a long regular
+    expression) referenced by many derived columns would run many times.
+    Producing the value through a generator (``explode`` of a one-element
+    array) makes it an attribute that later expressions only read.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

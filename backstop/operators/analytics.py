@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from backstop.config import DEFAULT_BROADCAST_ROWS
 from backstop.functions.dates import resolve_report_date
 from backstop.functions.guarantors import strict_guarantors
+from backstop.functions.ordering import with_computed_once
 from backstop.operators.joins import join_dimension
 from backstop.schemas import CLASSES, CONVERTED_AMOUNT, MEASURES
 
@@ -101,7 +102,8 @@ def receiver_exposure(converted: DataFrame) -> DataFrame:
     a higher-order function, so only the distinct-guarantor count needs the
     exploded entries; it is a two-level aggregate, not a collected set.
     """
-    entries = strict_guarantors("guarantors")
+    converted = with_computed_once(converted, "_parsed", strict_guarantors("guarantors"))
+    entries = F.col("_parsed")
     amount_d = F.col("amount").cast("double")
     per_txn = converted.select(
         "receiver_name",

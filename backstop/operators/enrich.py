@@ -15,6 +15,7 @@ def registered_receivers(
     transactions: DataFrame,
     registry_now: DataFrame,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Transactions whose (receiver_name, country) is a row of the current registry.
 
@@ -25,7 +26,7 @@ def registered_receivers(
         F.col("receiver_account").alias("_acct"), F.col("country").alias("_ctry")
     )
     cond = (F.col("receiver_name") == F.col("_acct")) & (F.col("country") == F.col("_ctry"))
-    return join_dimension(transactions, keys, cond, "left_semi", max_broadcast_rows)
+    return join_dimension(transactions, keys, cond, "left_semi", max_broadcast_rows, broadcast)
 
 
 def registered_receivers_any_snapshot(
@@ -50,6 +51,7 @@ def convert_currency(
     transactions: DataFrame,
     rates_now: DataFrame,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Restate ``amount`` in the target currency at the current rate.
 
@@ -57,7 +59,9 @@ def convert_currency(
     product of a (17,4) amount and a (12,8) rate is exact in (38,12).
     """
     r = rates_now.select(F.col("from_currency").alias("_from"), F.col("rate").alias("_rate"))
-    joined = join_dimension(transactions, r, F.col("currency") == F.col("_from"), "inner", max_broadcast_rows)
+    joined = join_dimension(
+        transactions, r, F.col("currency") == F.col("_from"), "inner", max_broadcast_rows, broadcast
+    )
     converted = (F.col("amount") * F.col("_rate")).cast(CONVERTED_AMOUNT).alias("amount")
     return joined.select(*[converted if c == "amount" else F.col(c) for c in LEDGER_COLUMNS])
 

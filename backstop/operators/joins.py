@@ -24,13 +24,31 @@ def fits_broadcast(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
+def fit_broadcast_all(dims: Sequence[DataFrame], max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> list[bool]:
+    """``fits_broadcast`` for several dimensions in one Spark job."""
+    if max_rows is None or max_rows <= 0 or not dims:
+        return [False] * len(dims)
+    counts = None
+    for i, d in enumerate(dims):
+        c = d.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    found = {r.i: r.n for r in counts.collect()}
+    return [found[i] <= max_rows for i in range(len(dims))]
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
     on: Column | Sequence[str],
     how: str = "inner",
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
-    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its size is proven small."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim
-    return fact.join(side, on=on, how=how)
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its size is proven small.
+
+    ``broadcast`` passes an answer already measured (see ``fit_broadcast_all``);
+    when None the dimension is counted here.
+    """
+    if broadcast is None:
+        broadcast = fits_broadcast(dim, max_broadcast_rows)
+    return fact.join(F.broadcast(dim) if broadcast else dim, on=on, how=how)

@@ -29,6 +29,7 @@ from backstop.config import (
 from backstop.functions.dates import lookback_start, resolve_report_date
 from backstop.operators.allocation import allocate
 from backstop.operators.enrich import convert_currency, registered_receivers
+from backstop.operators.joins import fit_broadcast_all
 from backstop.operators.pivot import class_pivot, pivot_totals, transaction_pivot
 from backstop.operators.selection import (
     current_rates,
@@ -70,8 +71,12 @@ def report_stages(
     open_ = open_transactions(ledger, d, status, months_back)
     if rules.partition_cutoff:
         open_ = partition_cutoff(open_, d)
-    registered = registered_receivers(open_, current_registry(registry, d), max_broadcast_rows)
-    converted = convert_currency(registered, current_rates(rates, d, target), max_broadcast_rows)
+    registry_now = current_registry(registry, d)
+    rates_now = current_rates(rates, d, target)
+    # Both dimension sizes are measured in one job before planning the joins.
+    small_registry, small_rates = fit_broadcast_all([registry_now, rates_now], max_broadcast_rows)
+    registered = registered_receivers(open_, registry_now, max_broadcast_rows, small_registry)
+    converted = convert_currency(registered, rates_now, max_broadcast_rows, small_rates)
     allocations = allocate(converted, rules.json_mode, rules.share_scale)
     if rules.average == "mean":
         report = class_pivot(allocations, d, rules.fold_case)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,26 +66,29 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return bind_schema(df, SCHEMAS[name])
 
 
-@dataclass(frozen=True)
+@dataclass
 class Sources:
     """The three report inputs plus the feed, read lazily from one folder."""
 
     spark: SparkSession
     source_dir: str
 
-    @property
+    # Each table is listed and bound once per Sources object; DataFrames are
+    # immutable plans, so sharing one between several queries is safe.
+
+    @cached_property
     def ledger(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "txn_ledger")
 
-    @property
+    @cached_property
     def registry(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "receiver_registry")
 
-    @property
+    @cached_property
     def rates(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "fx_rates")
 
-    @property
+    @cached_property
     def feed(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "txn_feed")
 
