@@ -477,7 +477,7 @@ def streaming_exposure_view(
     work = work or new_run_dir(spark, "exposure_view")
     s = _src(spark, source_dir)
     ledger_dir = f"{work}/ledger_current"
-    selection.dedup_by_key(s.ledger).write.mode("overwrite").parquet(ledger_dir)
+    selection.dedup_by_key(s.ledger).write.mode("errorifexists").parquet(ledger_dir)
     messages = _ingest(spark, source_dir, work)
     exposure_view.run_exposure_view(
         spark, ledger_dir, messages,

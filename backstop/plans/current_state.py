@@ -37,7 +37,8 @@ def _bucket(n: int):
 
 
 def create_state(current_ledger: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write the ledger's current state (one row per id) as the initial table."""
+    """Write the ledger's current state (one row per id) as a new table at
+    ``path``; an existing table there is an error, never overwritten."""
     rows = current_ledger.select(
         *STATE_COLUMNS,
         F.lit("ledger").alias("source"),
@@ -46,7 +47,7 @@ def create_state(current_ledger: DataFrame, path: str, buckets: int = 64) -> Non
         F.lit(None).cast("string").alias("message_id"),
         _bucket(buckets).alias("bucket"),
     )
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    rows.write.mode("errorifexists").partitionBy("bucket").parquet(path)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
@@ -86,6 +87,8 @@ def merge_feed(spark: SparkSession, path: str, accepted: DataFrame, buckets: int
         combined, ["transaction_id"], _winner_order(), [c for c in STATE.fieldNames() if c != "transaction_id"]
     ).select(*STATE.fieldNames())
     staged = cut_lineage(merged)
+    # Copy-on-write: only the touched bucket partitions are replaced, each by
+    # its merged rows; every other bucket is left as it is.
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 

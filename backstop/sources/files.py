@@ -50,8 +50,9 @@ def ingest_ledger_files(spark: SparkSession, source: str, target: str) -> dict[s
     rows that break the source constraints, and store both in one pass.
 
     Rows land in ``target`` partitioned by ``outcome`` ('good' or
-    'quarantine') and ``partition_date``; rerunning replaces the partitions
-    written before.  Returns the paths of the good and the quarantine tables.
+    'quarantine') and ``partition_date``, appended to what the target already
+    holds, so each set of raw files is loaded once.  Returns the paths of the
+    good and the quarantine tables.
     """
     raw = spark.read.schema(LEDGER).parquet(source)
     reason = ledger_row_reason()
@@ -60,12 +61,7 @@ def ingest_ledger_files(spark: SparkSession, source: str, target: str) -> dict[s
         reason.alias("reason"),
         F.when(reason.isNull(), F.lit("good")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    (
-        classified.write.partitionBy("outcome", "partition_date")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(target)
-    )
+    classified.write.partitionBy("outcome", "partition_date").mode("append").parquet(target)
     return {"good": f"{target}/outcome=good", "quarantine": f"{target}/outcome=quarantine"}
 
 
