@@ -42,3 +42,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     every earlier iteration."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Runtime SQL settings the jobs are designed for.  Adaptive execution
+# coalesces small shuffle partitions and splits skewed ones (hub receiver
+# accounts, the largest country); RocksDB keeps streaming state off the JVM
+# heap, which matters for per-message and per-transaction state.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024, minimum: int = 200) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for ``input_bytes`` of input:
+    one partition per ``target_bytes``; adaptive execution then coalesces."""
+    return max(minimum, -(-int(input_bytes) // target_bytes))
+
+
+def tune(spark: SparkSession, conf: dict | None = None) -> None:
+    """Apply ``RECOMMENDED_CONF`` (or ``conf``) to the session's runtime SQL settings."""
+    for k, v in (conf or RECOMMENDED_CONF).items():
+        spark.conf.set(k, v)

@@ -63,3 +63,10 @@ def test_report_has_one_shuffle_per_aggregate(report_plan):
     assert report_plan.count("Arguments: hashpartitioning(") == 4
     assert report_plan.count("Arguments: hashpartitioning(guarantor_name") == 1
     assert "partial_min" in report_plan and "partial_sum" in report_plan
+
+
+def test_shuffle_partition_sizing():
+    from backstop.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(10) == 200
+    assert shuffle_partitions_for(100 * 1024**4) == 819200
