@@ -442,29 +442,25 @@ def closure_propensity_model(spark: SparkSession, source_dir: str, horizon_days:
 
 
 def exposure_forecast(
-    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE, months: int = 12
+    spark: SparkSession,
+    source_dir: str,
+    report_date: str = DEFAULT_REPORT_DATE,
+    months: int = 12,
+    reports_dir: str | None = None,
 ) -> DataFrame:
-    """Forecast next month-end totals from the reports of the last ``months``
-    month-ends up to D (one plan: the per-date reports are unioned)."""
-    import datetime as _dt
-
-    from backstop.functions.dates import month_ends, resolve_report_date
+    """Forecast next month-end totals from the month-end reports of the last
+    ``months`` months up to D.
 
-    d = _dt.date.fromisoformat(resolve_report_date(report_date))
-    start = _dt.date(d.year - (months // 12) - 1, d.month, 1).isoformat()
-    dates = month_ends(start, d.isoformat())[-months:]
+    The reports come from a report folder partitioned by date (the backfill's
+    target): missing month-ends are backfilled into it first, finished ones
+    are read, never recomputed.
+    """
     s = _src(spark, source_dir)
-    parts = []
-    for i, day in enumerate(dates):
-        rep = report.guarantee_report(s.ledger, s.registry, s.rates, day)
-        parts.append(rep.select("guarantor_name", "country", F.lit(i).alias("month_index"),
-                                analytics.report_total(rep).alias("total")))
-    history = parts[0]
-    for p in parts[1:]:
-        history = history.unionByName(p)
-    nxt = month_ends(d.isoformat(), (d + _dt.timedelta(days=62)).isoformat())
-    following = [x for x in nxt if x > dates[-1]][0]
-    return models.exposure_trend(history, following)
+    reports_dir = reports_dir or new_run_dir(spark, "guarantees_history")
+    dates = models.forecast_history_dates(report_date, months)
+    runs.backfill_reports(spark, s.ledger, s.registry, s.rates, reports_dir, dates[0], dates[-1])
+    history = runs.read_backfill(spark, reports_dir, dates[0], dates[-1])
+    return models.forecast_from_reports(history, report_date, months)
 
 
 def streaming_exposure_view(

@@ -165,3 +165,35 @@ def exposure_trend(history: DataFrame, next_month_end: str) -> DataFrame:
         F.lit(next_month_end).alias("forecast_date"),
         F.when(denom != 0, intercept + slope * target_x).otherwise(F.col("last.y")).alias("forecast_total"),
     )
+
+
+def forecast_history_dates(report_date: str, months: int = 12) -> list[str]:
+    """The last ``months`` month-ends on or before D."""
+    import datetime as _dt
+
+    from backstop.functions.dates import month_ends, resolve_report_date
+
+    d = _dt.date.fromisoformat(resolve_report_date(report_date))
+    start = _dt.date(d.year - months // 12 - 1, d.month, 1).isoformat()
+    return month_ends(start, d.isoformat())[-months:]
+
+
+def forecast_from_reports(reports: DataFrame, report_date: str, months: int = 12) -> DataFrame:
+    """Trend forecast for the month-end after the last of ``months`` month-ends
+    up to D, from a table of reports (report columns, ``partition_date`` = the
+    report date)."""
+    import datetime as _dt
+
+    from backstop.functions.dates import month_ends
+
+    dates = forecast_history_dates(report_date, months)
+    index = {d: i for i, d in enumerate(dates)}
+    last = _dt.date.fromisoformat(dates[-1])
+    following = month_ends((last + _dt.timedelta(days=1)).isoformat(), (last + _dt.timedelta(days=62)).isoformat())[0]
+    position = F.element_at(F.create_map(*[x for d, i in index.items() for x in (F.lit(d), F.lit(i))]),
+                            F.col("partition_date"))
+    total = sum((F.col(f"{c}_sum") for c in ("class_a", "class_b", "class_c", "class_d")), F.lit(0.0))
+    history = reports.where(F.col("partition_date").isin(*dates)).select(
+        "guarantor_name", "country", position.alias("month_index"), total.alias("total")
+    )
+    return exposure_trend(history, following)
