@@ -461,3 +461,21 @@ reach(node, other) AS (
 comp AS (SELECT node, min(other) AS cluster FROM reach GROUP BY node)
 SELECT node AS guarantor_name, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM comp
 """
+
+# Lower medians (the value at rank ceil(n/2)), as an exact quantile sketch
+# returns them for groups below its accuracy.
+AMOUNT_ANOMALY_SCORES_SQL = f"""
+WITH cur AS ({DEDUP_BY_KEY_SQL}),
+rows AS (SELECT transaction_id, sender_name, currency, CAST(amount AS DOUBLE) AS amount FROM cur WHERE amount IS NOT NULL),
+med AS (SELECT sender_name, currency, count(*) AS history_rows, quantile_disc(amount, 0.5) AS median_amount
+        FROM rows GROUP BY 1, 2),
+wm AS (SELECT r.*, m.history_rows, m.median_amount FROM rows r
+       JOIN med m ON r.sender_name IS NOT DISTINCT FROM m.sender_name AND r.currency IS NOT DISTINCT FROM m.currency),
+mad AS (SELECT sender_name, currency, quantile_disc(abs(amount - median_amount), 0.5) AS mad FROM wm GROUP BY 1, 2)
+SELECT w.transaction_id, w.sender_name, w.currency, w.amount, w.history_rows, w.median_amount, d.mad,
+       CASE WHEN d.mad > 0 THEN 0.6745 * (w.amount - w.median_amount) / d.mad
+            WHEN w.amount = w.median_amount THEN 0.0 END AS score,
+       coalesce(abs(CASE WHEN d.mad > 0 THEN 0.6745 * (w.amount - w.median_amount) / d.mad
+                         WHEN w.amount = w.median_amount THEN 0.0 END) > 3.5, false) AS is_outlier
+FROM wm w JOIN mad d ON w.sender_name IS NOT DISTINCT FROM d.sender_name AND w.currency IS NOT DISTINCT FROM d.currency
+"""

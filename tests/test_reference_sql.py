@@ -65,6 +65,7 @@ CHECKED = {
     "ledger_file_ingest": run_ref.LEDGER_FILE_INGEST_SQL,
     "feed_upsert_ledger": run_ref.FEED_UPSERT_LEDGER_SQL,
     "guarantor_clusters": ref.GUARANTOR_CLUSTERS_SQL,
+    "amount_anomaly_scores": ref.AMOUNT_ANOMALY_SCORES_SQL,
 }
 
 # Differences of two large double totals lose the low digits in any engine.
