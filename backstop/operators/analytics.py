@@ -242,7 +242,7 @@ def late_loads(open_txn: DataFrame, report_date: str) -> DataFrame:
         "transaction_id",
         "initiation_date",
         "partition_date",
-        F.datediff(F.to_date("partition_date"), F.lit(d).cast("date")).cast("int").alias("lag_days"),
+        F.datediff(F.try_to_date("partition_date", "yyyy-MM-dd"), F.lit(d).cast("date")).cast("int").alias("lag_days"),
     )
 
 
@@ -297,13 +297,13 @@ def rate_asof_conversion(
     own month instead of the currency's whole history.
     """
     valid = rate_validity(rates, target)
-    start = F.to_date("partition_date")
+    start = F.try_to_date("partition_date", "yyyy-MM-dd")
     # The interval [partition_date, valid_to) covers months up to the day before valid_to;
     # an open interval runs to the end of the data.
     # The open interval of a currency's newest rate runs to the latest
     # initiation date among the transactions (a lazy scalar subquery).
     last_init = registered.agg(F.max("initiation_date")).scalar()
-    end = F.coalesce(F.date_sub(F.to_date("valid_to"), 1), last_init)
+    end = F.coalesce(F.date_sub(F.try_to_date("valid_to", "yyyy-MM-dd"), 1), last_init)
     first_month = F.trunc(start, "month")
     last_month = F.greatest(first_month, F.coalesce(F.trunc(end, "month"), first_month))
     bucketed = valid.where(start.isNotNull()).select(

@@ -119,7 +119,7 @@ def rate_daily_change(rates: DataFrame, target: str = "EUR") -> DataFrame:
 def partition_lag_profile(ledger: DataFrame) -> DataFrame:
     """Rows and distinct ids per number of days between initiation and load."""
     valid = ledger.where(is_iso_date("partition_date"))
-    lag = F.datediff(F.to_date("partition_date"), F.col("initiation_date")).cast("int")
+    lag = F.datediff(F.try_to_date("partition_date", "yyyy-MM-dd"), F.col("initiation_date")).cast("int")
     return (
         valid.select(lag.alias("lag_days"), "transaction_id")
         .groupBy("lag_days")

@@ -70,7 +70,7 @@ def closure_examples(ledger: DataFrame, horizon_days: int = 30) -> DataFrame:
     kept, so a recent open transaction is never counted as "not closed".
     """
     valid = ledger.where(is_iso_date("partition_date"))
-    last_load = valid.agg(F.max(F.to_date("partition_date"))).scalar()
+    last_load = valid.agg(F.max(F.try_to_date("partition_date", "yyyy-MM-dd"))).scalar()
     order = [F.col("partition_date")]
     for c in LEDGER_TIE_BREAK:
         order += ascending_nulls_last(c)
@@ -79,9 +79,9 @@ def closure_examples(ledger: DataFrame, horizon_days: int = 30) -> DataFrame:
         [c for c in ledger.columns if c != "transaction_id"],
     )
     closes = valid.where(F.col("status") == F.lit("CLOSED")).select(
-        F.col("transaction_id").alias("_cid"), F.to_date("partition_date").alias("_closed")
+        F.col("transaction_id").alias("_cid"), F.try_to_date("partition_date", "yyyy-MM-dd").alias("_closed")
     )
-    opened = F.to_date("partition_date")
+    opened = F.try_to_date("partition_date", "yyyy-MM-dd")
     labelled = opens.join(
         closes,
         (F.col("transaction_id") == F.col("_cid"))
