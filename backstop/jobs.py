@@ -481,3 +481,8 @@ def streaming_exposure_view(
         report_date, work,
     )
     return exposure_view.read_view(spark, work, report_date)
+
+
+def uncovered_exposure(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Per country, the converted open book and the part no guarantor backs."""
+    return analytics.uncovered_exposure(_stages(spark, source_dir, report_date).converted)

@@ -333,3 +333,37 @@ def rate_asof_conversion(
         "rate",
         (F.col("amount") * F.col("rate")).cast(CONVERTED_AMOUNT).alias("amount_eur"),
     )
+
+
+def uncovered_exposure(converted: DataFrame) -> DataFrame:
+    """Per country: the converted open book, the part its guarantors back and
+    the part no guarantor backs.
+
+    ``guaranteed_eur`` sums amount x share over strictly valid lists, so it
+    reconciles with the report's class sums; a transaction whose list is
+    invalid or empty is wholly unbacked.  ``uncovered_eur`` is the book minus
+    the guaranteed amount (negative where shares add up to more than 1).
+    """
+    parsed = with_computed_once(converted, "_parsed", strict_guarantors("guarantors"))
+    amount_d = F.col("amount").cast("double")
+    guaranteed = F.aggregate(
+        F.transform(F.coalesce(F.col("_parsed"), F.array()), lambda e: amount_d * e["percentage"].cast("double")),
+        F.lit(0.0),
+        lambda acc, x: acc + F.coalesce(x, F.lit(0.0)),
+    )
+    per_txn = parsed.select(
+        "country",
+        F.coalesce(amount_d, F.lit(0.0)).alias("_amount"),
+        guaranteed.alias("_guaranteed"),
+        F.coalesce(F.size("_parsed") > 0, F.lit(False)).alias("_backed"),
+    )
+    agg = per_txn.groupBy("country").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count(F.when(~F.col("_backed"), 1)).alias("unbacked_transactions"),
+        F.sum("_amount").alias("amount_eur"),
+        F.sum("_guaranteed").alias("guaranteed_eur"),
+    )
+    return agg.select(
+        "country", "transactions", "unbacked_transactions", "amount_eur", "guaranteed_eur",
+        (F.col("amount_eur") - F.col("guaranteed_eur")).alias("uncovered_eur"),
+    )

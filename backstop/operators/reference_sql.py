@@ -479,3 +479,14 @@ SELECT w.transaction_id, w.sender_name, w.currency, w.amount, w.history_rows, w.
                          WHEN w.amount = w.median_amount THEN 0.0 END) > 3.5, false) AS is_outlier
 FROM wm w JOIN mad d ON w.sender_name IS NOT DISTINCT FROM d.sender_name AND w.currency IS NOT DISTINCT FROM d.currency
 """
+
+UNCOVERED_EXPOSURE_SQL = f"""{ALLOCATION_CHAIN_SQL},
+per_txn AS (
+  SELECT c.transaction_id, c.country, coalesce(CAST(c.amount AS DOUBLE), 0) AS amount,
+         coalesce((SELECT sum(a.amount) FROM allocations a WHERE a.transaction_id = c.transaction_id), 0) AS g,
+         EXISTS (SELECT 1 FROM allocations a WHERE a.transaction_id = c.transaction_id) AS backed
+  FROM converted c)
+SELECT country, count(*) AS transactions, count(*) FILTER (WHERE NOT backed) AS unbacked_transactions,
+       sum(amount) AS amount_eur, sum(g) AS guaranteed_eur, sum(amount) - sum(g) AS uncovered_eur
+FROM per_txn GROUP BY country
+"""

@@ -66,6 +66,7 @@ CHECKED = {
     "feed_upsert_ledger": run_ref.FEED_UPSERT_LEDGER_SQL,
     "guarantor_clusters": ref.GUARANTOR_CLUSTERS_SQL,
     "amount_anomaly_scores": ref.AMOUNT_ANOMALY_SCORES_SQL,
+    "uncovered_exposure": ref.UNCOVERED_EXPOSURE_SQL,
 }
 
 # Differences of two large double totals lose the low digits in any engine.
