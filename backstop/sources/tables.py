@@ -60,10 +60,31 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet file or folder bound to ``schema``.
+
+    A folder partitioned by a text column (``partition_date=2025-01-01/``) is
+    read with that column as text, so filters on it stay partition filters and
+    prune folders at listing time instead of being applied to a cast.
+    """
+    df = spark.read.parquet(path)
+    declared = {f.name: f.dataType for f in schema.fields}
+    retyped = [
+        T.StructField(f.name, declared[f.name], f.nullable)
+        if f.name in declared and isinstance(declared[f.name], T.StringType)
+        and isinstance(f.dataType, (T.DateType, T.TimestampType, T.IntegerType, T.LongType))
+        else f
+        for f in df.schema.fields
+    ]
+    if retyped != list(df.schema.fields):
+        df = spark.read.schema(T.StructType(retyped)).parquet(path)
+    return bind_schema(df, schema)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read ``<source_dir>/<name>.parquet`` bound to its declared schema."""
-    df = spark.read.parquet(table_path(source_dir, name))
-    return bind_schema(df, SCHEMAS[name])
+    """Read ``<source_dir>/<name>.parquet`` (a file or a partitioned folder)
+    bound to its declared schema."""
+    return read_parquet_table(spark, table_path(source_dir, name), SCHEMAS[name])
 
 
 @dataclass

@@ -70,3 +70,21 @@ def test_shuffle_partition_sizing():
 
     assert shuffle_partitions_for(10) == 200
     assert shuffle_partitions_for(100 * 1024**4) == 819200
+
+
+def test_snapshot_choice_prunes_a_partitioned_registry(spark, small_dir, scratch):
+    from backstop.operators import selection
+    from backstop.sources.tables import Sources, read_parquet_table
+    from backstop.schemas import REGISTRY
+    from tests.frames import compare
+
+    flat = Sources(spark, small_dir).registry
+    folder = os.path.join(scratch, "receiver_registry.parquet")
+    flat.write.partitionBy("partition_date").parquet(folder)
+    parted = read_parquet_table(spark, folder, REGISTRY)
+    assert dict(parted.dtypes)["partition_date"] == "string"
+    now = selection.current_registry(parted, "2025-02-25")
+    text = formatted(now)
+    filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+    assert any("isnotnull(partition_date" in f and "Subquery subquery" in f for f in filters)
+    assert compare(now.collect(), selection.current_registry(flat, "2025-02-25").collect()) is None
