@@ -18,8 +18,8 @@ from backstop.operators import allocation, analytics, approx, enrich, graph, his
 from backstop.plans import current_state, report, runs
 from backstop.session import new_run_dir
 from backstop.sources import files
-from backstop.streaming import ingest, payload, views
-from backstop.sources.tables import LEDGER, Sources, bind_schema
+from backstop.sources.tables import LEDGER, Sources, bind_schema, table_path
+from backstop.streaming import exposure_view, ingest, payload, views
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -54,8 +54,6 @@ def dedup_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def typed_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger as stored (any column order, extra columns allowed) bound
     to the declared schema."""
-    from backstop.sources.tables import table_path
-
     raw = spark.read.parquet(table_path(source_dir, "txn_ledger"))
     return bind_schema(raw, LEDGER)
 
@@ -338,8 +336,6 @@ def guarantee_report_backfill(
 def ledger_file_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Load the raw ledger files, quarantine rows breaking the source
     constraints and store good rows by partition date; return the good rows."""
-    from backstop.sources.tables import table_path
-
     target = target or new_run_dir(spark, "ledger_ingest")
     files.ingest_ledger_files(spark, table_path(source_dir, "txn_ledger"), target)
     return files.read_ingested(spark, target, "good")
@@ -468,8 +464,6 @@ def streaming_exposure_view(
 ) -> DataFrame:
     """The exposure report for D's rules over the ledger's current state as
     changed by the feed, maintained incrementally by two streaming queries."""
-    from backstop.streaming import exposure_view
-
     work = work or new_run_dir(spark, "exposure_view")
     s = _src(spark, source_dir)
     ledger_dir = f"{work}/ledger_current"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backstop.functions.dates import is_iso_date
+from backstop.functions.dates import is_iso_date, month_ends, resolve_report_date
 from backstop.functions.guarantors import strict_guarantors
 from backstop.functions.ordering import ascending_nulls_last, first_per_key
 from backstop.operators.selection import LEDGER_TIE_BREAK
@@ -169,10 +171,6 @@ def exposure_trend(history: DataFrame, next_month_end: str) -> DataFrame:
 
 def forecast_history_dates(report_date: str, months: int = 12) -> list[str]:
     """The last ``months`` month-ends on or before D."""
-    import datetime as _dt
-
-    from backstop.functions.dates import month_ends, resolve_report_date
-
     d = _dt.date.fromisoformat(resolve_report_date(report_date))
     start = _dt.date(d.year - months // 12 - 1, d.month, 1).isoformat()
     return month_ends(start, d.isoformat())[-months:]
@@ -182,10 +180,6 @@ def forecast_from_reports(reports: DataFrame, report_date: str, months: int = 12
     """Trend forecast for the month-end after the last of ``months`` month-ends
     up to D, from a table of reports (report columns, ``partition_date`` = the
     report date)."""
-    import datetime as _dt
-
-    from backstop.functions.dates import month_ends
-
     dates = forecast_history_dates(report_date, months)
     index = {d: i for i, d in enumerate(dates)}
     last = _dt.date.fromisoformat(dates[-1])
