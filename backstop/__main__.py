@@ -60,12 +60,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "report":
         d = resolve_report_date(args.date)
         s = Sources(spark, args.source)
-        rules = SQL_RULES if args.rules == "sql" else DATAFRAME_RULES
+        sql = args.rules == "sql"
         if args.jdbc_url:
-            runs.append_report_jdbc(report.guarantee_report(s.ledger, s.registry, s.rates, d, rules),
-                                    args.jdbc_url, args.jdbc_table)
+            rows = (report.guarantee_report_sql(spark, s.ledger, s.registry, s.rates, d) if sql
+                    else report.guarantee_report(s.ledger, s.registry, s.rates, d, DATAFRAME_RULES))
+            runs.append_report_jdbc(rows, args.jdbc_url, args.jdbc_table)
         elif args.target:
-            runs.run_report(s.ledger, s.registry, s.rates, args.target, d, rules, args.mode)
+            runs.run_report(s.ledger, s.registry, s.rates, args.target, d, SQL_RULES if sql else DATAFRAME_RULES,
+                            args.mode, sql_statement=sql)
         else:
             raise SystemExit("report needs --target or --jdbc-url")
         print(f"report {d} written")
