@@ -114,3 +114,19 @@ def test_exact_duplicates_count_once(spark, rules):
 @both
 def test_null_amount_propagates(spark, rules):
     assert run(spark, [R.txn(amount=None)], rules)[("G1", "ES")] == (0, 0)
+
+
+def test_amounts_are_exact_before_the_final_double(spark):
+    from decimal import Decimal, getcontext
+
+    from backstop.operators import allocation, enrich, selection
+
+    getcontext().prec = 60
+    amount, rate, share = "987654321098.7654", "0.12345678", "0.333333"
+    t = R.ledger(spark, [R.txn(currency="USD", amount=amount, guarantors=R.g(("G1", share)))])
+    rates = selection.current_rates(R.rates(spark, [("USD", "EUR", rate, "2025-01-01")]), D)
+    conv = enrich.convert_currency(t, rates)
+    assert conv.first().amount == Decimal(amount) * Decimal(rate)
+    got = allocation.allocate_guarantors(conv).first().amount
+    exact = Decimal(amount) * Decimal(rate) * Decimal(share)
+    assert got == pytest.approx(float(exact), rel=4e-16)
