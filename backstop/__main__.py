@@ -1,4 +1,5 @@
-"""Command line for scheduled runs, e.g. ``spark-submit -m backstop report ...``.
+"""Command line for scheduled runs: ``python -m backstop ...`` locally, or
+``spark-submit --py-files backstop.zip backstop/__main__.py ...`` on a cluster.
 
     python -m backstop report   --source DIR --target PATH [--date D] [--rules dataframe|sql]
                                 [--mode append|replace_dates] [--jdbc-url URL --jdbc-table NAME]
