@@ -367,7 +367,8 @@ def feed_dedup_stream(spark: SparkSession, source_dir: str, work: str | None = N
     work = work or new_run_dir(spark, "feed_dedup")
     stream = ingest.feed_stream(spark, source_dir, "txn_feed.parquet")
     ingest.aggregate_stream(views.delivery_updates(stream), f"{work}/changelog", f"{work}/checkpoints/dedup")
-    return ingest.latest_from_changelog(spark, f"{work}/changelog", ["message_id"], views.DEDUP_SCHEMA)
+    parts = ingest.latest_from_changelog(spark, f"{work}/changelog", ["message_id", "source_file"], views.DELIVERY_PARTS)
+    return views.deliveries(parts)
 
 
 def feed_current_status(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
