@@ -16,6 +16,7 @@ def registered_receivers(
     registry_now: DataFrame,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     broadcast: bool | None = None,
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """Transactions whose (receiver_name, country) is a row of the current registry.
 
@@ -26,7 +27,10 @@ def registered_receivers(
         F.col("receiver_account").alias("_acct"), F.col("country").alias("_ctry")
     )
     cond = (F.col("receiver_name") == F.col("_acct")) & (F.col("country") == F.col("_ctry"))
-    return join_dimension(transactions, keys, cond, "left_semi", max_broadcast_rows, broadcast)
+    return join_dimension(
+        transactions, keys, cond, "left_semi", max_broadcast_rows, broadcast,
+        keys=(["receiver_name", "country"], ["_acct", "_ctry"]), hot=hot,
+    )
 
 
 def registered_receivers_any_snapshot(
@@ -44,7 +48,9 @@ def registered_receivers_any_snapshot(
         .distinct()
     )
     cond = (F.col("receiver_name") == F.col("_acct")) & (F.col("country") == F.col("_ctry"))
-    return join_dimension(transactions, keys, cond, "left_semi", max_broadcast_rows)
+    return join_dimension(
+        transactions, keys, cond, "left_semi", max_broadcast_rows, keys=(["receiver_name", "country"], ["_acct", "_ctry"])
+    )
 
 
 def convert_currency(
@@ -52,6 +58,7 @@ def convert_currency(
     rates_now: DataFrame,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     broadcast: bool | None = None,
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """Restate ``amount`` in the target currency at the current rate.
 
@@ -60,7 +67,8 @@ def convert_currency(
     """
     r = rates_now.select(F.col("from_currency").alias("_from"), F.col("rate").alias("_rate"))
     joined = join_dimension(
-        transactions, r, F.col("currency") == F.col("_from"), "inner", max_broadcast_rows, broadcast
+        transactions, r, F.col("currency") == F.col("_from"), "inner", max_broadcast_rows, broadcast,
+        keys=(["currency"], ["_from"]), hot=hot,
     )
     converted = (F.col("amount") * F.col("_rate")).cast(CONVERTED_AMOUNT).alias("amount")
     return joined.select(*[converted if c == "amount" else F.col(c) for c in LEDGER_COLUMNS])

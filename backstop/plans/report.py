@@ -29,7 +29,7 @@ from backstop.config import (
 from backstop.functions.dates import lookback_start, resolve_report_date
 from backstop.operators.allocation import allocate
 from backstop.operators.enrich import convert_currency, registered_receivers
-from backstop.operators.joins import fit_broadcast_all
+from backstop.operators.joins import fit_broadcast_all, hot_keys
 from backstop.operators.pivot import class_pivot, pivot_totals, transaction_pivot
 from backstop.operators.selection import (
     current_rates,
@@ -75,8 +75,12 @@ def report_stages(
     rates_now = current_rates(rates, d, target)
     # Both dimension sizes are measured in one job before planning the joins.
     small_registry, small_rates = fit_broadcast_all([registry_now, rates_now], max_broadcast_rows)
-    registered = registered_receivers(open_, registry_now, max_broadcast_rows, small_registry)
-    converted = convert_currency(registered, rates_now, max_broadcast_rows, small_rates)
+    # A dimension too large to broadcast is joined with its hot keys salted;
+    # they are sampled from the filtered rows, before the deduplication.
+    hot_receivers = None if small_registry else hot_keys(filtered, ["receiver_name", "country"])
+    hot_currencies = None if small_rates else hot_keys(filtered, ["currency"])
+    registered = registered_receivers(open_, registry_now, max_broadcast_rows, small_registry, hot_receivers)
+    converted = convert_currency(registered, rates_now, max_broadcast_rows, small_rates, hot_currencies)
     allocations = allocate(converted, rules.json_mode, rules.share_scale)
     if rules.average == "mean":
         report = class_pivot(allocations, d, rules.fold_case)

@@ -88,3 +88,33 @@ def test_snapshot_choice_prunes_a_partitioned_registry(spark, small_dir, scratch
     filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
     assert any("isnotnull(partition_date" in f and "Subquery subquery" in f for f in filters)
     assert compare(now.collect(), selection.current_registry(flat, "2025-02-25").collect()) is None
+
+
+def test_large_dimension_join_salts_hot_keys(spark, data_root):
+    from backstop.operators import enrich, joins, selection
+    from backstop.sources.tables import Sources
+    from tests.frames import compare
+
+    s = Sources(spark, os.path.join(data_root, "sf0.01"))
+    open_ = selection.open_transactions(s.ledger, "2025-02-25")
+    reg = selection.current_registry(s.registry, "2025-02-25")
+    hot = joins.hot_keys(open_, ["receiver_name", "country"], fraction=0.2)
+    assert ("ACC-HUB-000001", "ES") in hot and len(hot) <= 64
+    small = enrich.registered_receivers(open_, reg)
+    large = enrich.registered_receivers(open_, reg, max_broadcast_rows=0)
+    assert "_salt" in formatted(large)
+    assert compare(small.collect(), large.collect()) is None
+    rates = selection.current_rates(s.rates, "2025-02-25")
+    assert compare(enrich.convert_currency(small, rates).collect(),
+                   enrich.convert_currency(small, rates, max_broadcast_rows=0).collect()) is None
+
+
+def test_report_without_broadcasts_is_unchanged(spark, data_root):
+    from backstop.plans import report
+    from backstop.sources.tables import Sources
+    from tests.frames import compare
+
+    s = Sources(spark, os.path.join(data_root, "sf0.01"))
+    a = report.guarantee_report(s.ledger, s.registry, s.rates, "2025-02-25").collect()
+    b = report.guarantee_report(s.ledger, s.registry, s.rates, "2025-02-25", max_broadcast_rows=0).collect()
+    assert compare(a, b) is None
