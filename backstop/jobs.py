@@ -10,6 +10,7 @@ holds one Parquet file or folder per table: ``txn_ledger``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backstop.config import DEFAULT_MONTHS_BACK, DEFAULT_REPORT_DATE, DEFAULT_STATUS, DEFAULT_TARGET_CURRENCY, SQL_RULES
 from backstop.functions.dates import previous_month_end
@@ -254,7 +255,8 @@ def unconverted_transactions(
 
 def rate_asof_conversion(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     s = _src(spark, source_dir)
-    return analytics.rate_asof_conversion(_stages(spark, source_dir, report_date).registered, s.rates)
+    last_day = s.ledger.agg(F.max("initiation_date")).scalar()
+    return analytics.rate_asof_conversion(_stages(spark, source_dir, report_date).registered, s.rates, last_day=last_day)
 
 
 # --- quality and history -------------------------------------------------------

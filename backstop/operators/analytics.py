@@ -288,6 +288,7 @@ def rate_asof_conversion(
     rates: DataFrame,
     target: str = "EUR",
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    last_day: Column | None = None,
 ) -> DataFrame:
     """Convert each transaction at the rate in force on its own initiation date.
 
@@ -300,9 +301,10 @@ def rate_asof_conversion(
     start = F.try_to_date("partition_date", "yyyy-MM-dd")
     # The interval [partition_date, valid_to) covers months up to the day before valid_to;
     # an open interval runs to the end of the data.
-    # The open interval of a currency's newest rate runs to the latest
-    # initiation date among the transactions (a lazy scalar subquery).
-    last_init = registered.agg(F.max("initiation_date")).scalar()
+    # The open interval of a currency's newest rate runs to ``last_day``: any
+    # bound on the transactions' initiation dates (a lazy scalar subquery; by
+    # default over the transactions themselves, cheaper over the raw ledger).
+    last_init = last_day if last_day is not None else registered.agg(F.max("initiation_date")).scalar()
     end = F.coalesce(F.date_sub(F.try_to_date("valid_to", "yyyy-MM-dd"), 1), last_init)
     first_month = F.trunc(start, "month")
     last_month = F.greatest(first_month, F.coalesce(F.trunc(end, "month"), first_month))
