@@ -39,3 +39,22 @@ def test_sql_rules_report_is_appended_from_the_statement(spark, small_dir, scrat
     main(["report", "--source", small_dir, "--target", target, "--date", "2025-02-25", "--rules", "sql"], spark)
     written = read_report(spark, target, "2025-02-25").collect()
     assert compare(written, jobs.guarantee_report_sql_rules(spark, small_dir).collect()) is None
+
+
+def test_backfill_and_feed_commands_are_rerunnable(spark, small_dir, scratch):
+    from backstop.streaming import ingest
+
+    target = os.path.join(scratch, "bf")
+    main(["backfill", "--source", small_dir, "--target", target, "--first", "2025-01-01", "--last", "2025-02-28"], spark)
+    n = read_report(spark, target).count()
+    main(["backfill", "--source", small_dir, "--target", target, "--first", "2025-01-01", "--last", "2025-02-28"], spark)
+    assert read_report(spark, target).count() == n
+    assert {r.partition_date for r in read_report(spark, target).collect()} <= {"2025-01-31", "2025-02-28"}
+
+    messages, checkpoint = os.path.join(scratch, "messages"), os.path.join(scratch, "ck")
+    args = ["ingest-feed", "--landing", small_dir, "--target", messages, "--checkpoint", checkpoint,
+            "--glob", "txn_feed.parquet"]
+    main(args, spark)
+    first = ingest.read_ingested(spark, messages).count()
+    main(args, spark)
+    assert first > 0 and ingest.read_ingested(spark, messages).count() == first
