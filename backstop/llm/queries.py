@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backstop.llm import exact_dedup, license_scan, packing, quality, secret_scan
+from backstop.llm import decontamination, exact_dedup, license_scan, packing, quality, secret_scan, web_archive
 from backstop.llm import token_counts as tokens
 from backstop.llm.staging import stage
 
@@ -47,6 +47,22 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, verbatim or with other figures and names."""
+    return decontamination.benchmark_matches(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def web_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every page to WARC files and report what reading them back finds."""
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet")
+    key = pages.schema["page_id"].dataType
+    records = web_archive.read_archives(web_archive.archive(pages), with_data=False).where("last")
+    return records.select(
+        F.col("record_key").cast(key).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(key).alias("refers_to"),
+    )
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
