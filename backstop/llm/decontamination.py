@@ -9,89 +9,95 @@ item always becomes the same value in the document, and the reverse).
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from backstop.llm.staging import column, utf8
+from backstop.llm.text_hashes import LOWER, PrefixHash, blocks, word_ranges
 
 WINDOW_TOKENS = 8
 # Share of an item's template that one aligned passage must cover.
 MIN_COVERED = 0.5
 # Items matched in one pass over the documents; more take further passes.
 BLOCK_ITEMS = 200_000
-MAX_WORDS = 500_000
 
 NUMBER, NAME, UNIT = 1, 2, 3
-UNITS = frozenset(
-    "% $ € £ km m cm mm mi mile miles ft feet foot inch inches kg g mg lb lbs pound pounds oz ton tons l ml litre litres liter "
+UNITS = (
+    "% $ km m cm mm mi mile miles ft feet foot inch inches kg g mg lb lbs pound pounds oz ton tons l ml litre litres liter "
     "liters gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
-    "dollar dollars euro euros cent cents percent degrees mph kmh kwh w kw v hz gb mb kb".split()
+    "dollar dollars euro euros cent cents percent degrees mph kmh kwh w kw v hz gb mb kb"
 )
-_NUMBER = re.compile(rb"[$\xe2\x82\xac\xc2\xa3]*[+-]?\d[\d.,:/]*%?")
-_EDGES = b".,;:!?\"'()[]{}<>*#$&%|"
+
+
+def _set(chars: bytes) -> np.ndarray:
+    found = np.zeros(256, bool)
+    found[list(chars)] = True
+    return found
+
+
+_DIGIT, _UPPER, _STOP = _set(b"0123456789"), _set(bytes(range(65, 91))), _set(b".!?:")
+_IN_NUMBER = _set(b"0123456789.,:/+-%$")
+# Marks around words that a copy may add or lose.
+_MARKS = _set(b".,;:!?\"'()[]{}<>*#&|")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordTable(dict):
-    """Numbers distinct words and keeps, by number, what a template needs of them."""
-
-    def __init__(self):
-        self.token = np.zeros(1024, np.uint64)
-        self.kind = np.zeros(1024, np.int8)
-        self.capital = np.zeros(1024, bool)
-        self.stop = np.zeros(1024, bool)
-
-    def __missing__(self, word: bytes) -> int:
-        n = len(self)
-        if n == len(self.token):
-            self.token, self.kind, self.capital, self.stop = (
-                np.concatenate([x, np.zeros_like(x)]) for x in (self.token, self.kind, self.capital, self.stop)
-            )
-        bare = word.strip(_EDGES)
-        lower = bare.lower()
-        self.token[n] = xxhash.xxh3_64_intdigest(lower) | 4  # never one of the placeholders
-        self.kind[n] = NUMBER if _NUMBER.fullmatch(bare) else UNIT if lower.decode("utf-8", "replace") in UNITS else 0
-        self.capital[n] = bare[:1].isupper() and not bare.isupper()
-        self.stop[n] = word[-1:] in b".!?:"
-        self[word] = n
-        return n
-
-
-class Templates:
-    """Turns texts into template tokens."""
-
-    def __init__(self):
-        self.table = WordTable()
-
-    def canonical(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Template tokens, the index of the word each came from, and the words."""
-        lines = [line.split() for line in text.split(b"\n")]
-        words = [w for line in lines for w in line]
-        if not words:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64), words
-        if len(self.table) > MAX_WORDS:
-            self.table = WordTable()
-        table = self.table
-        ids = np.fromiter(map(table.__getitem__, words), np.int64, len(words))
-        token, kind, capital, stop = table.token[ids], table.kind[ids], table.capital[ids], table.stop[ids]
-        # A capital opens a sentence or a line, or else marks a name.
-        opens = np.concatenate([[True], stop[:-1]])
-        starts = np.cumsum([0, *map(len, lines[:-1])])
-        opens[starts[starts < len(words)]] = True
-        name = capital & ~opens & (kind == 0)
-        number = kind == NUMBER
-        unit = (kind == UNIT) & np.concatenate([[False], number[:-1]])
+@dataclass
+class Template:
+    """Template tokens of one text, and the byte range of the words behind each."""
+
+    tokens: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    text: bytes
+
+    def slot(self, t: int) -> bytes:
+        return self.text[self.starts[t] : self.ends[t]].strip(b".,;:!?\"'()[]{}<>*#&|")
+
+
+def templates(texts: list[bytes]) -> Iterator[Template]:
+    """The template of each text: words in lower case without the marks around
+    them, with placeholders for numbers, for units after numbers, and for names
+    (capitals that open neither a sentence nor a line)."""
+    at = 0
+    for data, bounds in blocks(texts):
+        starts, ends = word_ranges(data)
+        bare = np.concatenate([[0], np.cumsum(~_MARKS[data])])
+        count = lambda chars: (c := np.concatenate([[0], np.cumsum(chars[data], dtype=np.int32)]))[ends] - c[starts]
+        digits, numeric, upper = count(_DIGIT), count(_IN_NUMBER), count(_UPPER)
+        hashes = PrefixHash(LOWER[data[~_MARKS[data]]])
+        token = hashes.ranges(bare[starts], bare[ends]) | np.uint64(4)  # never a placeholder
+        full = bare[ends] > bare[starts]
+        number = (digits > 0) & (numeric == ends - starts)
+        opens = np.concatenate([[True], _STOP[data[ends[:-1] - 1]]]) if len(starts) else np.zeros(0, bool)
+        breaks = np.concatenate([[0], np.cumsum(data == 10)])
+        opens |= np.concatenate([[-1], breaks[starts[:-1]]]) != breaks[starts] if len(starts) else opens
+        length = bare[ends] - bare[starts]
+        name = ~opens & ~number & (upper > 0) & ((upper < length) | (length == 1)) & _UPPER[data[starts]]
+        after_number = np.concatenate([[False], number[:-1]]) if len(starts) else number
+        unit = after_number & np.isin(token, _unit_tokens())
         token[number], token[name], token[unit] = NUMBER, NAME, UNIT
-        keep = ~(name & np.concatenate([[False], name[:-1]]))  # a name of several words is one slot
-        return token[keep], np.flatnonzero(keep), words
+        # A name of several words is one slot; words of marks only don't count.
+        follows = name & np.concatenate([[False], name[:-1]]) if len(starts) else name
+        first = np.searchsorted(starts, bounds)
+        for i, (a, b) in enumerate(zip(first, first[1:])):
+            keep = np.flatnonzero(full[a:b] & ~(follows[a:b] & (np.arange(a, b) > a))) + a
+            yield Template(token[keep], starts[keep] - bounds[i], ends[keep] - bounds[i], texts[at + i])
+        at += len(bounds) - 1
+
+
+@cache
+def _unit_tokens() -> np.ndarray:
+    data = np.frombuffer(UNITS.encode(), np.uint8)
+    return PrefixHash(data).ranges(*word_ranges(data)) | np.uint64(4)
 
 
 def window_hashes(tokens: np.ndarray, size: int = WINDOW_TOKENS) -> np.ndarray:
@@ -110,23 +116,22 @@ class ItemIndex:
     """Template windows of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        templates = Templates()
         self.keys = [key for key, _ in items]
-        self.items = [templates.canonical((text or "").encode()) for _, text in items]
+        self.items = list(templates([(text or "").encode() for _, text in items]))
         hashes, owner, at = [], [], []
-        for i, (tokens, _, _) in enumerate(self.items):
-            found = window_hashes(tokens)
+        for i, item in enumerate(self.items):
+            found = window_hashes(item.tokens)
             hashes.append(found)
             owner.append(np.full(len(found), i))
             at.append(np.arange(len(found)))
         order = np.argsort(joined := np.concatenate([*hashes, np.zeros(0, np.uint64)]), kind="stable")
         self.hashes = joined[order]
         self.owner, self.at = (np.concatenate([*x, np.zeros(0, int)]).astype(int)[order] for x in (owner, at))
-        self.sizes = sorted({min(WINDOW_TOKENS, len(t)) for t, _, _ in self.items if len(t)})
+        self.sizes = sorted({min(WINDOW_TOKENS, len(t.tokens)) for t in self.items if len(t.tokens)})
 
-    def matches(self, doc: tuple[np.ndarray, np.ndarray, list[bytes]]) -> list[tuple[object, float, int, bool]]:
-        """``(item, covered share, first word in the document, verbatim)`` of each item found."""
-        tokens, origin, words = doc
+    def matches(self, doc: Template) -> list[tuple[object, float, int, bool]]:
+        """``(item, covered share, first byte in the document, verbatim)`` of each item found."""
+        tokens = doc.tokens
         aligned: dict[tuple[int, int], set[int]] = defaultdict(set)
         for size in self.sizes:
             if len(tokens) < size:
@@ -137,29 +142,28 @@ class ItemIndex:
             for p in hit.tolist():
                 k = int(first[p])
                 while k < len(self.hashes) and self.hashes[k] == found[p]:
-                    if min(WINDOW_TOKENS, len(self.items[self.owner[k]][0])) == size:
+                    if min(WINDOW_TOKENS, len(self.items[self.owner[k]].tokens)) == size:
                         aligned[int(self.owner[k]), p - int(self.at[k])].update(range(int(self.at[k]), int(self.at[k]) + size))
                     k += 1
         best: dict[int, tuple[float, int, bool]] = {}
         for (i, shift), covered in aligned.items():
-            item_tokens, item_origin, item_words = self.items[i]
-            share = len(covered) / len(item_tokens)
+            item = self.items[i]
+            share = len(covered) / len(item.tokens)
             if share < MIN_COVERED or share <= best.get(i, (0,))[0]:
                 continue
-            slots = [(item_words[item_origin[t]].strip(_EDGES), words[origin[t + shift]].strip(_EDGES))
-                     for t in sorted(covered) if item_tokens[t] in (NUMBER, NAME, UNIT)]
+            slots = [(item.slot(t), doc.slot(t + shift)) for t in sorted(covered) if item.tokens[t] <= UNIT]
             if len(set(slots)) == len({a for a, _ in slots}) == len({b for _, b in slots}):
-                best[i] = (share, int(origin[min(covered) + shift]), all(a == b for a, b in slots))
+                best[i] = (share, int(doc.starts[min(covered) + shift]), all(a == b for a, b in slots))
         return [(self.keys[i], *found) for i, found in sorted(best.items())]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", block_items: int = BLOCK_ITEMS) -> DataFrame:
     """One row per document and benchmark item found in it:
-    ``id_col, item_col, covered, first_word, verbatim``.
+    ``id_col, item_col, covered, first_byte, verbatim``.
 
     ``covered`` is the share of the item's template found in one place,
-    ``first_word`` where it starts (words from 0), ``verbatim`` whether all
+    ``first_byte`` where it starts (UTF-8 bytes from 0), ``verbatim`` whether all
     slots kept the item's values.  Null and blank texts on either side match
     nothing; a repeated document or item matches as often as it stands there.
     Other columns are ignored.
@@ -169,7 +173,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     id_field, item_field = docs.schema[id_col], benchmark.schema[item_col]
     schema = T.StructType([
         T.StructField(id_col, id_field.dataType), T.StructField(item_col, item_field.dataType),
-        T.StructField("covered", T.DoubleType()), T.StructField("first_word", T.LongType()), T.StructField("verbatim", T.BooleanType()),
+        T.StructField("covered", T.DoubleType()), T.StructField("first_byte", T.LongType()), T.StructField("verbatim", T.BooleanType()),
     ])
 
     def against(block: int) -> DataFrame:
@@ -178,11 +182,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         item_type = part.schema.field(0).type
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index, templates = ItemIndex(shared.value), Templates()
+            index = ItemIndex(shared.value)
             for batch in batches:
                 rows, at = [], []
-                for i, text in enumerate(utf8(batch, text_col)):
-                    found = index.matches(templates.canonical(text)) if len(index.hashes) else []
+                for i, template in enumerate(templates(utf8(batch, text_col))):
+                    found = index.matches(template) if len(index.hashes) else []
                     rows += found
                     at += [i] * len(found)
                 yield pa.RecordBatch.from_arrays([

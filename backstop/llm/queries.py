@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backstop.llm import decontamination, exact_dedup, license_scan, packing, quality, secret_scan, web_archive
+from backstop.llm import decontamination, exact_dedup, license_scan, near_dedup, packing, quality, secret_scan, web_archive
 from backstop.llm import token_counts as tokens
 from backstop.llm.staging import stage
 
@@ -47,6 +47,11 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Components of documents that share 90 percent of their 3-word shingles."""
+    return near_dedup.near_duplicates(_documents(spark, source_dir), words=3, percent=90)
+
+
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other figures and names."""
     return decontamination.benchmark_matches(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
