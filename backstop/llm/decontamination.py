@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from backstop.llm.staging import column, utf8
+from backstop.llm.staging import column, utf8, without
 from backstop.llm.text_hashes import LOWER, PrefixHash, blocks, word_ranges
 
 WINDOW_TOKENS = 8
@@ -201,3 +201,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     for block in range(1, n_blocks):
         found = found.unionByName(against(block))
     return found
+
+
+def drop_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; columns unchanged."""
+    return without(docs, benchmark_matches(docs, benchmark, id_col, text_col), id_col)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backstop.llm.staging import stage
+from backstop.llm.staging import stage, without
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 HEAD_CHARS = 128
@@ -71,5 +71,4 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows with a null id cannot be told apart and all stay.
     """
-    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("dropped_id"))
-    return docs.join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    return without(docs, exact_duplicates(docs, id_col, text_col).where(~F.col("kept")), id_col)

@@ -19,7 +19,6 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from backstop.llm.staging import column, stage, utf8
+from backstop.llm.staging import BROADCAST_IDS, column, stage, utf8, without
 from backstop.llm.text_hashes import LOWER, PrefixHash, blocks, mix, word_ranges
 from backstop.operators.graph import connected_components
 
 BAND_GROWTH = 1.5
 # Sets compared in one task; a larger group is worked in blocks of this size.
 BLOCK_SETS = 2000
-# Longest list of documents shipped to every executor to pick their texts.
-BROADCAST_IDS = 1_000_000
 
 _ODD = [np.uint64(x) for x in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63, 0xFF51AFD7ED558CCD)]
 
@@ -72,15 +69,19 @@ def _band(size: int) -> tuple[int, int, int]:
 @cache
 def _parts(low: int, high: int, percent: int) -> tuple[int, int]:
     """Number of parts for sets of up to ``high`` shingles, and how many of them
-    may be empty in both sets before an equal non-empty part is certain."""
+    can be empty in both sets while some equal part is certain to be filled.
+
+    The second number is chosen so that hardly any set has more empty parts.
+    """
     differ = (100 - percent) * 2 * high // (100 + percent)
+    if differ == 0:
+        return 1, 0
     spare = 0
-    while True:
+    for _ in range(3):
         m = differ + 1 + spare
         empty = m * math.exp(-low * percent / 100 / m)
-        if spare >= empty + 2 * math.sqrt(empty) or spare > 64:
-            return m, spare
-        spare += 1
+        spare = math.ceil(empty + 5 * math.sqrt(empty))
+    return differ + 1 + spare, spare
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -97,11 +98,9 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         present, first = np.unique(part[order], return_index=True)
         total = np.add.reduceat(mix(shingles[order] + np.uint64(n)), first)
         keys.append(mix(total + (present + np.uint64(1 + (n << 32))) * _ODD[0]))
-        empty = np.setdiff1d(np.arange(m, dtype=np.uint64), present)
-        if len(empty) > spare:
-            # Sets may agree in nothing but empty parts: then in spare + 1 of them at least.
-            same = np.array(list(combinations(empty.tolist(), spare + 1)), np.uint64)
-            keys.append(mix((mix(same * _ODD[2]) + np.uint64(n)).sum(axis=1, dtype=np.uint64)))
+        if m - len(present) > spare:
+            # Two sets that agree in empty parts only both have this many of them.
+            keys.append(mix(np.array([n], np.uint64) * _ODD[2]))
     return np.concatenate(keys)
 
 
@@ -299,5 +298,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the smallest id of each component of near duplicates; columns unchanged."""
     found = near_duplicates(docs, words, percent, id_col, text_col)
-    dropped = found.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("dropped_id"))
-    return docs.join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    return without(docs, found.where(F.col("component_id") != F.col(id_col)), id_col)

@@ -181,3 +181,15 @@ def score(features: DataFrame, model: AdditiveModel, id_col: str = "doc_id") ->
             yield pa.RecordBatch.from_arrays([column(batch, id_col), pa.array(shared.value.scores(x))], names=schema.names)
 
     return features.select(id_col, "features").mapInArrow(add_up, schema)
+
+
+def keep_scored(docs: DataFrame, model: AdditiveModel, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``; columns unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array([text_features(t) for t in utf8(batch, text_col)], float).reshape(-1, len(FEATURES))
+            yield batch.filter(pa.array(shared.value.scores(x) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

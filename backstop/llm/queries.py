@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backstop.llm import decontamination, exact_dedup, license_scan, near_dedup, packing, quality, secret_scan, web_archive
+from backstop.llm import decontamination, exact_dedup, license_scan, near_dedup, packing, quality, repeated_spans, secret_scan, web_archive
 from backstop.llm import token_counts as tokens
 from backstop.llm.staging import stage
 
@@ -47,6 +47,13 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how much of it repeats 50-byte strings of documents with a smaller id, and what remains."""
+    found = repeated_spans.repeated_spans(_documents(spark, source_dir))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Components of documents that share 90 percent of their 3-word shingles."""
     return near_dedup.near_duplicates(_documents(spark, source_dir), words=3, percent=90)

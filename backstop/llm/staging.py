@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from backstop.session import new_run_dir
 
 
+# Longest list of ids shipped to every executor; a longer one is joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared work folder and read it back.
 
@@ -29,3 +35,17 @@ def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
 
 def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, and the path within it."""
+    if path.startswith("file:"):
+        path = "/" + path[5:].lstrip("/")
+    return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
+
+
+def without(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without the rows whose id stands in ``dropped``; rows without an id stay."""
+    ids = stage(dropped.select(F.col(id_col).alias("dropped_id")).distinct(), "dropped")
+    few = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, F.col(id_col) == F.col("dropped_id"), "left_anti")

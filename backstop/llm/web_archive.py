@@ -16,12 +16,11 @@ from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from backstop.llm.staging import stage
+from backstop.llm.staging import open_store, stage
 from backstop.session import new_run_dir
 
 CHUNK_BYTES = 1 << 20
@@ -43,12 +42,6 @@ CHUNK_SCHEMA = T.StructType([
 ])
 
 
-def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        path = "/" + path[5:].lstrip("/")
-    return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
-
-
 def record_roles(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html",
                  revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
     """``key, digest, refers_to`` of the pages whose payload a page of larger id archives.
@@ -121,7 +114,7 @@ def write_archives(chunks: DataFrame, folder: str, captured: str = CAPTURED) ->
         for batch in batches:
             for row in (r for at in range(0, batch.num_rows, 256) for r in batch.slice(at, 256).to_pylist()):
                 if out is None:
-                    system, local = _filesystem(path)
+                    system, local = open_store(path)
                     system.create_dir(local.rpartition("/")[0], recursive=True)
                     out = system.open_output_stream(local)
                 if row["chunk_no"] == 0:
@@ -206,7 +199,7 @@ def read_archives(files: DataFrame, with_data: bool = True, chunk_bytes: int = C
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for b in batches for p in b.column(0).to_pylist()):
-            system, local = _filesystem(path)
+            system, local = open_store(path)
             rows, size = [], 0
             with system.open_input_stream(local) as raw, gzip.GzipFile(fileobj=raw) as stream:
                 for row in _records(stream, chunk_bytes):
