@@ -3,8 +3,9 @@
 A byte goes when it lies in a run of ``SPAN_BYTES`` bytes that also starts in a
 document of smaller id.  Runs are compared by prefix polynomial hashes.
 
-Documents are cut by ranges of their id into parts of bounded size, and the
-parts agree on what they share in two exchanges:
+Whole copies of an earlier document are set aside first.  The other documents
+are cut by ranges of their id into parts of bounded size, and the parts agree on
+what they share in two exchanges:
 
 1. Every run holds a seed, the substring of ``SEED_BYTES`` bytes with the least
    hash, so equal runs have equal seeds.  Each part posts its distinct seeds,
@@ -24,17 +25,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from backstop.llm.staging import open_store, utf8
+from backstop.llm.staging import open_store, stage, utf8
 from backstop.llm.text_hashes import PrefixHash, blocks
 from backstop.session import new_run_dir
 
 SPAN_BYTES = 50
 SEED_BYTES = 20
-PART_BYTES = 24 << 20
+PART_BYTES = 12 << 20
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -58,15 +60,27 @@ def _least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:n], x[width - size : width - size + n])
 
 
+def _side_table(folder: str, part: int, columns: list[str]) -> pa.Table | None:
+    """What was written for ``part`` in a folder with one subfolder per part."""
+    system, path = open_store(f"{folder}/part={part}")
+    if system.get_file_info(path).type == fs.FileType.NotFound:
+        return None
+    return ds.dataset(path, filesystem=system, format="parquet").to_table(columns=columns)
+
+
 class Part:
     """The documents of one part in order of their id."""
 
     def __init__(self, folder: str, part: int):
-        system, path = open_store(f"{folder}/part={part}")
-        table = ds.dataset(path, filesystem=system, format="parquet").to_table(columns=["id", "text"])
+        table = _side_table(folder, part, ["id", "text"])
         self.ids = table.column("id")
         keys = self.ids.to_pylist()
         self.texts = utf8(table.combine_chunks().to_batches()[0], "text") if len(table) else []
+        # A whole copy of an earlier document has nothing of its own to compare.
+        copies = _side_table(f"{folder}-copies", part, ["id"])
+        copied = set(copies.column("id").to_pylist()) if copies else set()
+        self.copy = [k in copied for k in keys]
+        self.own = [b"" if c else t for c, t in zip(self.copy, self.texts)]
         # Documents of equal id are one as far as "earlier" goes.
         self.rank = np.cumsum([0, *(a != b for a, b in zip(keys, keys[1:]))]) if keys else np.zeros(0, int)
 
@@ -74,7 +88,7 @@ class Part:
         """By block: prefix hashes; per stretch of starts with one seed the
         seed, first start, number of starts and document; the first document."""
         at = 0
-        for data, bounds in blocks(self.texts):
+        for data, bounds in blocks(self.own):
             if len(data) >= SPAN_BYTES:
                 hashes = PrefixHash(data)
                 seeds = _least(hashes.windows(SEED_BYTES), SPAN_BYTES - SEED_BYTES + 1)
@@ -103,7 +117,7 @@ class Part:
     def candidates(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash, document and start of every run whose seed is one of ``shared``."""
         found = [(np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int))]
-        sizes = np.cumsum([0, *(len(t) + 1 for t in self.texts)])
+        sizes = np.cumsum([0, *(len(t) + 1 for t in self.own)])
         for hashes, seed, first, count, doc, at in self.runs():
             near = np.searchsorted(shared, seed)
             hit = (shared[np.minimum(near, len(shared) - 1)] == seed) if len(shared) else np.zeros(len(seed), bool)
@@ -151,8 +165,7 @@ def _answer(folder: str, part: int, n: int) -> np.ndarray:
     """The bits for the ``n`` hashes that ``part`` posted, in their order."""
     if not n:
         return np.zeros(0, bool)
-    system, path = open_store(f"{folder}/part={part}")
-    table = ds.dataset(path, filesystem=system, format="parquet").to_table(columns=["bucket", "bits", "n"]).sort_by("bucket")
+    table = _side_table(folder, part, ["bucket", "bits", "n"]).sort_by("bucket")
     return np.concatenate([
         np.unpackbits(np.frombuffer(bits, np.uint8), count=size).astype(bool)
         for bits, size in zip(table.column("bits").to_pylist(), table.column("n").to_pylist())
@@ -177,6 +190,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ordered = rows.repartitionByRange(n_parts, "id").sortWithinPartitions("id").withColumn("part", F.spark_partition_id())
     ordered.write.option("compression", "zstd").partitionBy("part").parquet(folder)
     written = spark.read.schema(T.StructType([*rows.schema, T.StructField("part", T.LongType())])).parquet(folder)
+    digests = stage(written.select("part", "id", F.unhex(F.sha2("text", 256)).alias("digest")), "spans-digests")
+    first = digests.groupBy("digest").agg(F.min(F.struct("id")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = digests.join(stage(first, "spans-first"), "digest").where(F.struct("id") > F.col("first"))
+    copies.select("id", "part").repartition(n_parts, "part").write.partitionBy("part").parquet(f"{folder}-copies")
     found = [r.part for r in written.select("part").distinct().collect()]
     parts = spark.createDataFrame([(p,) for p in sorted(found)], "part long").repartition(max(1, len(found)), "part")
 
@@ -214,6 +231,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 own = start[bounds[i] : bounds[i + 1]]
                 cut = np.flatnonzero(np.diff(own) > SPAN_BYTES) + 1
                 spans.append([[int(x[0]), int(x[-1]) + SPAN_BYTES] for x in np.split(own, cut)] if len(own) else [])
+                if part.copy[i] and len(text) >= SPAN_BYTES:
+                    spans[-1] = [[0, len(text)]]
                 edges = [0, *(e for span in spans[-1] for e in span), len(text)]
                 rest = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 digests.append(hashlib.sha256(rest).hexdigest())
