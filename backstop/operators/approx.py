@@ -12,10 +12,11 @@ def approx_distinct_guarantors(allocations: DataFrame, lg_config_k: int = 14) ->
     Uses mergeable HLL sketches (``hll_sketch_agg``): each executor builds a
     sketch per country and only sketches are shuffled.  In its coupon modes
     the sketch counts small cardinalities exactly; with ``lg_config_k = 14``
-    the relative standard error for large ones is about 0.8%.
+    the relative standard error for large ones is about 0.8%.  Names go in behind
+    a fixed mark, as a sketch leaves out empty text.
     """
     return allocations.groupBy("country").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("guarantor_name", lg_config_k)).alias("approx_guarantors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "guarantor_name"), lg_config_k)).alias("approx_guarantors"),
         F.count(F.lit(1)).alias("exact_rows"),
     )
 

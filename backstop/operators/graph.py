@@ -111,5 +111,7 @@ def payment_graph_rank(current_ledger: DataFrame, damping: float = 0.85, toleran
         y = new
         if stats.total is None or stats.diff <= tolerance * stats.total:
             break
+    else:
+        raise RuntimeError("account ranks did not converge")
     total = y.agg(F.sum("y")).scalar()
     return y.select(F.col("node").alias("account"), (F.col("y") / total).alias("rank"))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from backstop.config import DEFAULT_BROADCAST_ROWS
 
@@ -37,18 +38,13 @@ def fit_broadcast_all(dims: Sequence[DataFrame], max_rows: int | None = DEFAULT_
 
 
 def hot_keys(fact: DataFrame, keys: Sequence[str], fraction: float = 0.01, min_share: float = 0.01,
-             max_keys: int = 64, seed: int = 11) -> list[tuple]:
+             seed: int = 11) -> list[tuple]:
     """Key values holding at least ``min_share`` of a Bernoulli sample of
-    ``fact`` (only the key columns are read); at most ``max_keys`` of them."""
+    ``fact`` (only the key columns are read), so at most ``1 / min_share``."""
     sample = fact.select(*keys).sample(fraction=fraction, seed=seed)
     counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = sample.agg(F.count(F.lit(1))).scalar()
-    rows = (
-        counts.where(F.col("_n") >= F.lit(min_share) * total)
-        .orderBy(F.col("_n").desc())
-        .limit(max_keys)
-        .collect()
-    )
+    rows = counts.where(F.col("_n") >= F.lit(min_share) * total).collect()
     return [tuple(r[k] for k in keys) for r in rows]
 
 
@@ -60,11 +56,11 @@ def salted_join(
     how: str,
     hot: Sequence[tuple],
     salts: int = 32,
-    seed: int = 5,
 ) -> DataFrame:
     """Equi-join with the rows of hot keys spread over ``salts`` tasks.
 
-    Fact rows of a hot key get a random salt; the dimension rows of hot keys
+    Fact rows of a hot key get a salt from a hash of the row, the same however
+    often a task is repeated; the dimension rows of hot keys
     are replicated once per salt, every other row keeps salt 0.  Each fact row
     still meets each matching dimension row exactly once, so inner, left,
     semi and anti joins keep their meaning.
@@ -85,9 +81,9 @@ def salted_join(
             match = match | one
         return F.coalesce(match, F.lit(False))
 
-    salted_fact = fact.withColumn(
-        "_salt", F.when(is_hot(fact_keys), (F.rand(seed) * salts).cast("int")).otherwise(F.lit(0))
-    )
+    row = [F.col(f.name) for f in fact.schema if isinstance(f.dataType, T.AtomicType)]
+    salt = F.pmod(F.xxhash64(*row), F.lit(salts)).cast("int")
+    salted_fact = fact.withColumn("_salt", F.when(is_hot(fact_keys), salt).otherwise(F.lit(0)))
     salted_dim = dim.withColumn(
         "_dsalt",
         F.explode(F.when(is_hot(dim_keys), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),

@@ -140,32 +140,28 @@ def closure_propensity(ledger: DataFrame, horizon_days: int = 30, test_fraction:
     return out, auc
 
 
-def exposure_trend(history: DataFrame, next_month_end: str) -> DataFrame:
+def exposure_trend(history: DataFrame, next_month_end: str, n_months: int) -> DataFrame:
     """Linear-trend forecast of each (guarantor, country) total for the next
     month-end from its month-end history.
 
-    ``history`` holds guarantor_name, country, month_index (consecutive
-    integers) and total.  The least-squares line is fitted from five sums per
-    group in one aggregate; a group seen once is carried forward flat.
+    ``history`` holds guarantor_name, country, month_index (0 to
+    ``n_months - 1``) and total.  A month without a row counts as a total of 0,
+    so every group is forecast for the same month.  The least-squares line
+    needs two sums per group, taken in one aggregate; with one month of history
+    its total is carried forward.
     """
     x, y = F.col("month_index").cast("double"), F.col("total")
     agg = history.groupBy("guarantor_name", "country").agg(
-        F.count(F.lit(1)).alias("months"),
-        F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
-        F.max(F.struct(x.alias("x"), y.alias("y"))).alias("last"),
-        F.max(x).alias("_last_x"),
+        F.count(F.lit(1)).alias("months"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"),
+        F.coalesce(F.sum(F.when(F.col("month_index") == n_months - 1, y)), F.lit(0.0)).alias("last_total"),
     )
-    n = F.col("months").cast("double")
-    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / n
-    target_x = F.col("_last_x") + 1
-    return agg.select(
-        "guarantor_name", "country", "months",
-        F.col("last.y").alias("last_total"),
-        slope.alias("slope"),
+    sx = n_months * (n_months - 1) / 2
+    spread = n_months * sum(i * i for i in range(n_months)) - sx * sx
+    slope = (n_months * F.col("sxy") - sx * F.col("sy")) / spread if spread else F.lit(0.0)
+    return agg.withColumn("slope", slope).select(
+        "guarantor_name", "country", "months", "last_total", "slope",
         F.lit(next_month_end).alias("forecast_date"),
-        F.when(denom != 0, intercept + slope * target_x).otherwise(F.col("last.y")).alias("forecast_total"),
+        ((F.col("sy") - F.col("slope") * sx) / n_months + F.col("slope") * n_months).alias("forecast_total"),
     )
 
 
@@ -190,4 +186,4 @@ def forecast_from_reports(reports: DataFrame, report_date: str, months: int = 12
     history = reports.where(F.col("partition_date").isin(*dates)).select(
         "guarantor_name", "country", position.alias("month_index"), total.alias("total")
     )
-    return exposure_trend(history, following)
+    return exposure_trend(history, following, len(dates))

@@ -7,18 +7,17 @@ Rules shared by every function here:
   greatest ``partition_date`` not after D in the *whole* table.  It is written
   as a scalar subquery, so the plan stays lazy and, on a folder partitioned by
   ``partition_date``, Spark prunes every other snapshot at file-listing time.
-* One row per key is an aggregate (see ``backstop.functions.ordering``), which
-  combines copies map-side before the shuffle.
+* One row per key is ``row_number() = 1``, which Spark applies within each task
+  before the shuffle and again after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backstop.config import DEFAULT_MONTHS_BACK, DEFAULT_STATUS, DEFAULT_TARGET_CURRENCY
 from backstop.functions.dates import lookback_start, resolve_report_date
-from backstop.functions.ordering import ascending_nulls_last, descending_text_key, first_per_key
 from backstop.schemas import LEDGER_COLUMNS
 
 # Tie-break order among differing loads of one transaction with the same
@@ -61,12 +60,9 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def latest_load_per_transaction(ledger: DataFrame) -> DataFrame:
     """One row per transaction_id: the newest partition_date wins, then the
     smallest of the other columns in ``LEDGER_TIE_BREAK`` order, nulls last."""
-    order: list[Column] = [descending_text_key("partition_date")]
-    for c in LEDGER_TIE_BREAK:
-        order += ascending_nulls_last(c)
-    return first_per_key(ledger, ["transaction_id"], order, [c for c in LEDGER_COLUMNS if c != "transaction_id"]).select(
-        *LEDGER_COLUMNS
-    )
+    order = [F.col("partition_date").desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in LEDGER_TIE_BREAK)]
+    newest = F.row_number().over(Window.partitionBy("transaction_id").orderBy(*order))
+    return ledger.select(*LEDGER_COLUMNS, newest.alias("_load")).where(F.col("_load") == 1).select(*LEDGER_COLUMNS)
 
 
 def dedup_by_key(ledger: DataFrame) -> DataFrame:

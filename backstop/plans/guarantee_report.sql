@@ -8,32 +8,21 @@ WITH open_rows AS (
     AND initiation_date >= add_months(trunc(to_date(:report_date), 'MM'), -:months_back)
 ),
 -- One row per id: newest partition_date (text order), then the smallest of
--- the other columns, nulls last.  Written as an aggregate so copies of a row
--- are combined before the shuffle.
+-- the other columns, nulls last.
 latest AS (
-  SELECT transaction_id,
-         min(named_struct(
-           'pd_null', partition_date IS NULL,
-           'pd_desc', CASE WHEN partition_date = '' THEN array(1)
-                           ELSE concat(transform(split(partition_date, ''), c -> -ascii(c)), array(1)) END,
-           'g_null', guarantors IS NULL, 'guarantors', guarantors,
-           's_null', sender_name IS NULL, 'sender_name', sender_name,
-           'r_null', receiver_name IS NULL, 'receiver_name', receiver_name,
-           't_null', txn_type IS NULL, 'txn_type', txn_type,
-           'c_null', country IS NULL, 'country', country,
-           'cu_null', currency IS NULL, 'currency', currency,
-           'a_null', amount IS NULL, 'amount', amount,
-           'st_null', status IS NULL, 'status', status,
-           'i_null', initiation_date IS NULL, 'initiation_date', initiation_date,
-           'partition_date', partition_date)) AS row
+  SELECT *,
+         row_number() OVER (
+           PARTITION BY transaction_id
+           ORDER BY partition_date DESC NULLS LAST, guarantors ASC NULLS LAST, sender_name ASC NULLS LAST,
+                    receiver_name ASC NULLS LAST, txn_type ASC NULLS LAST, country ASC NULLS LAST,
+                    currency ASC NULLS LAST, amount ASC NULLS LAST, status ASC NULLS LAST,
+                    initiation_date ASC NULLS LAST) AS load
   FROM open_rows
-  GROUP BY transaction_id
 ),
 open_txn AS (
-  SELECT transaction_id, row.guarantors, row.receiver_name, row.txn_type, row.country,
-         row.currency, row.amount, row.partition_date
+  SELECT transaction_id, guarantors, receiver_name, txn_type, country, currency, amount, partition_date
   FROM latest
-  WHERE row.partition_date <= :report_date
+  WHERE load = 1 AND partition_date <= :report_date
 ),
 registry_now AS (
   SELECT receiver_account, min(country) AS country

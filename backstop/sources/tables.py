@@ -23,10 +23,16 @@ class SchemaMismatch(ValueError):
     """A source table lacks a declared column."""
 
 
-def _fits(src: Column, dst_type: T.DataType, name: str) -> Column:
+def _fits(src: Column, src_type: T.DataType, dst_type: T.DataType, name: str) -> Column:
+    """``src`` as ``dst_type``; a value that would change on the way fails."""
     cast = src.try_cast(dst_type)
+    # Text has no single spelling of a number, so it is compared as a wide decimal.
+    text_number = isinstance(src_type, T.StringType) and isinstance(dst_type, T.DecimalType)
+    same = src.try_cast("decimal(38,18)") == cast if text_number else cast.try_cast(src_type) == src
+    if isinstance(src_type, T.StringType) and not text_number:
+        same = F.lit(True)
     return F.when(
-        src.isNotNull() & cast.isNull(),
+        src.isNotNull() & (cast.isNull() | ~F.coalesce(same, F.lit(False))),
         F.raise_error(F.concat(F.lit(f"column {name} cannot take type {dst_type.simpleString()}: "), src.cast("string"))),
     ).otherwise(cast)
 
@@ -52,7 +58,7 @@ def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif isinstance(f.dataType, T.StringType):
             out.append(c.cast("string").alias(f.name))
         else:
-            out.append(_fits(c, f.dataType, f.name).alias(f.name))
+            out.append(_fits(c, src_type, f.dataType, f.name).alias(f.name))
     return df.select(*out)
 
 

@@ -84,13 +84,16 @@ def test_closure_scores_are_calibrated_on_the_ledger(spark, data_root):
 def test_forecast_matches_least_squares(spark):
     hist = [("G", "ES", i, 100.0 + 10 * i + (3 if i % 2 else -3)) for i in range(6)] + [("H", "US", 0, 5.0)]
     df = spark.createDataFrame(hist, "guarantor_name string, country string, month_index int, total double")
-    got = {(r.guarantor_name, r.country): r for r in models.exposure_trend(df, "2025-03-31").collect()}
+    got = {(r.guarantor_name, r.country): r for r in models.exposure_trend(df, "2025-03-31", 6).collect()}
     xs = np.arange(6)
     ys = np.array([h[3] for h in hist[:6]])
     slope, intercept = np.polyfit(xs, ys, 1)
     assert got[("G", "ES")].slope == pytest.approx(slope)
     assert got[("G", "ES")].forecast_total == pytest.approx(intercept + slope * 6)
-    assert got[("H", "US")].forecast_total == 5.0 and got[("H", "US")].months == 1
+    # Absent months count as 0, and the forecast is for the same month.
+    slope, intercept = np.polyfit(xs, [5.0, 0, 0, 0, 0, 0], 1)
+    gone = got[("H", "US")]
+    assert gone.forecast_total == pytest.approx(intercept + slope * 6) and (gone.months, gone.last_total) == (1, 0.0)
 
 
 def test_forecast_job_uses_month_end_reports(spark, small_dir):
