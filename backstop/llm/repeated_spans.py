@@ -198,7 +198,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = spark.createDataFrame([(p,) for p in sorted(found)], "part long").repartition(max(1, len(found)), "part")
 
     def post_seeds(part: Part, _: int) -> np.ndarray:
-        return part.seeds()[0]
+        # 48 bits do: a seed taken for shared by mistake only adds runs to compare.
+        return part.seeds()[0] & ~np.uint64(0xFFFF)
 
     shared_seeds = _exchange(parts, folder, n_parts, post_seeds, False, "spans-seeds")
 
