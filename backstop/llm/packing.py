@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ BLOCK_TOKENS = 1 << 22
 # Words whose ids a task remembers before it starts anew.
 MAX_WORDS = 400_000
 
+MARKS = ".,;:!?*#$%&|"
 BREAKS = re.compile("[ \n\r\t]+")
 
 
@@ -55,8 +57,15 @@ class WordTokenizer:
                 self.words.clear()
             words = self.words
             if new := [w for w in set(parts) if w not in words]:
-                for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                    words[word] = np.array(found.ids, "<u4").tobytes()
+                # A word and the marks behind it are separate to the tokenizer.
+                cut = [(w, bare, w[len(bare):]) for w in new for bare in [w.rstrip(MARKS)]]
+                cut = [(w, bare, marks) if bare[-1:].isalnum() else (w, w, "") for w, bare, marks in cut]
+                unknown = list({x for _, *pair in cut for x in pair if x not in words})
+                for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+                    words[word] = array("I", found.ids).tobytes()
+                for word, bare, marks in cut:
+                    if marks:
+                        words[word] = words[bare] + words[marks]
             yield b"".join(map(words.__getitem__, parts))
 
 
