@@ -8,6 +8,9 @@ within the same scope, which an interval join over character positions decides.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,12 +41,26 @@ PATTERNS = {
 STRONG = ("assign", "access", "hex")
 SCOPE_CHARS = 200
 
+# Each match of a pattern holds one of these, in either case: a text without them
+# need not be searched.  A weak key counts only beside an identifier or endpoint.
+PARTNERS = ("akia", "asia", "user", "login", "client", "://")
+MARKERS = {
+    "assign": ("password", "passwd", "secret", "token", "apikey", "api_key"), "access": ("akia",),
+    "weak_key": PARTNERS, "weak_id": ("akia", "asia"), "weak_user": ("user", "login", "client"), "endpoint": ("://",),
+}
+
+
+def _matches(kind: str) -> Column:
+    """The kind's matches in ``text``; null where none of its markers stands in ``lowered``."""
+    found = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0))
+    marked = [F.contains("lowered", F.lit(m)) for m in MARKERS.get(kind, ())]
+    return (F.when(reduce(or_, marked), found) if marked else found).alias(kind)
+
 
-def _hits(text: Column, kind: str, pattern: str) -> Column:
+def _hits(kind: str) -> Column:
     """The kind's matches, and the lengths of the texts around them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.when(F.size(found) > 0, F.transform(F.split(text, pattern, -1), F.length))
-    return F.struct(F.lit(kind).alias("kind"), found.alias("found"), gaps.alias("gaps"))
+    gaps = F.when(F.size(kind) > 0, F.transform(F.split("text", PATTERNS[kind], -1), F.length))
+    return F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("found"), gaps.alias("gaps"))
 
 
 def _positions(hits: DataFrame) -> DataFrame:
@@ -88,8 +105,8 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     each get a row of their own.  Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    hits = F.array(*[_hits(F.col("text"), kind, pattern) for kind, pattern in PATTERNS.items()])
-    found = docs.select(F.col(id_col).alias("id"), text.alias("text")).select("id", hits.alias("hits"))
+    found = docs.select(F.col(id_col).alias("id"), text.alias("text")).select("id", "text", F.lower("text").alias("lowered"))
+    found = found.select("id", "text", *map(_matches, PATTERNS)).select("id", F.array(*map(_hits, PATTERNS)).alias("hits"))
     found = found.select(
         F.monotonically_increasing_id().alias("row"), "id", F.filter("hits", lambda h: F.size(h["found"]) > 0).alias("hits")
     )
