@@ -8,10 +8,11 @@ room for it.  Only when no sequence has room is a piece cut.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +30,51 @@ BALANCE_TOKENS = 1024
 # which bounds its memory and leaves at most one padded sequence per block.
 BLOCK_TOKENS = 1 << 22
 # Words whose ids a task remembers before it starts anew.
-MAX_WORDS = 400_000
+MAX_WORDS = 1_000_000
 
 MARKS = ".,;:!?*#$%&|"
-BREAKS = re.compile("[ \n\r\t]+")
+# Below this character, letters have one normal form and one lower case each.
+FIRST_COMBINING = "\u0300"
+
+
+def _byte_names() -> dict[str, int]:
+    """The characters by which vocabulary files of byte-level tokenizers name
+    the 256 bytes: printable ones stand for themselves, the others follow 255."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
+class LetterWords:
+    """Token ids of lower-case words of letters, many at once.
+
+    The vocabulary marks tokens that end a word.  Here a space behind the word
+    stands for that mark, so one string holds any number of words.
+    """
+
+    def __init__(self, model: dict):
+        import tiktoken
+
+        suffix, names = model["end_of_word_suffix"], _byte_names()
+        ranks, self.ends = {}, np.zeros(max(model["vocab"].values()) + 1, bool)
+        for token, i in model["vocab"].items():
+            bare = token.removesuffix(suffix)
+            self.ends[i] = bare != token
+            ranks[bytes(map(names.__getitem__, bare)) + b" " * (bare != token)] = i
+        self.encoding = tiktoken.Encoding("letter-words", pat_str=r"[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[str]) -> Iterator[bytes]:
+        ids = self.encoding.encode_to_numpy(" ".join([*words, ""])).astype("<u4")
+        ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        return (data[a:b] for a, b in zip([0, *ends], ends))
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit integers.
 
-    For tokenizers that drop white space and never join words across it: each
-    distinct word is encoded once and remembered.
+    For byte-level tokenizers that fold case, drop white space and never join
+    words across it: each distinct word is encoded once and remembered.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -48,25 +83,41 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.letters = LetterWords(json.loads(tokenizer_json)["model"])
         self.words: dict[str, bytes] = {}
 
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of words not met before."""
+        words = self.words
+        # A word and the marks behind it are separate to the tokenizer.
+        bare = [w.rstrip(MARKS) for w in new]
+        plain = [b.isalpha() and (b.isascii() or max(b) < FIRST_COMBINING) and b.lower().isalpha() for b in bare]
+        letters = [b.lower() for b, p in zip(bare, plain) if p]
+        marks = [w[len(b):] if p else w for w, b, p in zip(new, bare, plain)]
+        unknown = [m for m in set(marks) if m not in words]
+        for mark, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            words[mark] = array("I", found.ids).tobytes()
+        ids = self.letters.encode(letters)
+        for word, mark, p in zip(new, marks, plain):
+            if p:
+                words[word] = next(ids) + words[mark]
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            parts = BREAKS.split(text)
+            parts = text.replace("\n", " ").replace("\r", " ").replace("\t", " ").split(" ")
             if len(self.words) > MAX_WORDS:
                 self.words.clear()
-            words = self.words
-            if new := [w for w in set(parts) if w not in words]:
-                # A word and the marks behind it are separate to the tokenizer.
-                cut = [(w, bare, w[len(bare):]) for w in new for bare in [w.rstrip(MARKS)]]
-                cut = [(w, bare, marks) if bare[-1:].isalnum() else (w, w, "") for w, bare, marks in cut]
-                unknown = list({x for _, *pair in cut for x in pair if x not in words})
-                for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-                    words[word] = array("I", found.ids).tobytes()
-                for word, bare, marks in cut:
-                    if marks:
-                        words[word] = words[bare] + words[marks]
-            yield b"".join(map(words.__getitem__, parts))
+            ids = list(map(self.words.get, parts))
+            if None in ids:
+                self._learn(list(set(parts).difference(self.words)))
+                ids = map(self.words.__getitem__, parts)
+            yield b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(tokenizer_json: str) -> WordTokenizer:
+    """The tokenizer of this process: tasks that follow one another share its words."""
+    return WordTokenizer(tokenizer_json)
 
 
 def plan_block(lengths: list[int], capacity: int = SEQUENCE_TOKENS, balance: int = BALANCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
@@ -118,7 +169,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = word_tokenizer(shared.value)
         first = TaskContext.get().partitionId() << 36
         block: list[tuple[object, bytes]] = []
         held = 0

@@ -147,3 +147,17 @@ def test_no_rows(spark):
         web_archive.read_archives(web_archive.archive(pages, url_col=None)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_remembered_words_have_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    model = packing.default_tokenizer()
+    plain = Tokenizer.from_str(model)
+    plain.encode_special_tokens = True
+    rng = random.Random(11)
+    alphabet = "aabeeilnrstthEIİßéÉŉªΣσς漢éH̱1７'.,!*<|>-_\x0b\xa0\n\t "
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 60))) for _ in range(3000)]
+    texts += ["it's <|endoftext|> I'LL", "don't!!! ... (x)", "aaaaaaaaaaaa bananananas Mississippi", *(t or "" for t in ODD)]
+    for text, ids in zip(texts, packing.WordTokenizer(model).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
