@@ -1,10 +1,12 @@
 """Exact Jaccard join of documents on word shingles, with a token-group matrix.
 
-Finding groups.  Shingles are dealt by hash into m parts.  Two sets that differ
-in at most k shingles differ in at most k parts, so with m > k some part is
-equal in both: documents are grouped by the hashes of their parts, and no link
-is missed.  m follows from the threshold and a band of set sizes; a set also
-joins the next band where a partner may lie there.
+Finding groups.  Two linked sets share most of their shingles, so also several
+of the least ones in hash order: each set posts a prefix of its order, and how
+many of those a partner must share is known.  Posted shingles that no other set
+has are dropped; of the others, all but the needed number less one can be missed,
+so each set keeps its rarest.  Sets with a kept shingle in common form a group.
+No link is lost, and a passage that many documents share ties none of them
+unless it makes up most of their text.
 
 Joining within groups.  Each group keeps a token-group matrix: which of the
 sets joined so far hold which shingle.  Counting a query's shingles in it bounds
@@ -15,10 +17,8 @@ near copies costs about one comparison per member.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,6 @@ from backstop.llm.staging import BROADCAST_IDS, column, stage, utf8, without
 from backstop.llm.text_hashes import LOWER, PrefixHash, blocks, mix, word_ranges
 from backstop.operators.graph import connected_components
 
-BAND_GROWTH = 1.5
 # Sets compared in one task; a larger group is worked in blocks of this size.
 BLOCK_SETS = 2000
 
@@ -57,51 +56,25 @@ def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-@cache
-def _band(size: int) -> tuple[int, int, int]:
-    """Number, least and greatest set size of the band that ``size`` lies in."""
-    low, n = 1, 0
-    while (high := math.ceil(low * BAND_GROWTH)) <= size:
-        low, n = high, n + 1
-    return n, low, high - 1
+def posted(n: int, percent: int) -> int:
+    """How many of its least shingles a set of ``n`` posts.
 
+    A partner misses at most ``n - shared`` of them, so each one beyond that
+    number is one more that both have.
+    """
+    shared = -(-percent * n // 100)
+    return min(n, n - shared + _votes(n, percent))
 
-@cache
-def _parts(low: int, high: int, percent: int) -> tuple[int, int]:
-    """Number of parts for sets of up to ``high`` shingles, and how many of them
-    can be empty in both sets while some equal part is certain to be filled.
 
-    The second number is chosen so that hardly any set has more empty parts.
-    """
-    differ = (100 - percent) * 2 * high // (100 + percent)
-    if differ == 0:
-        return 1, 0
-    spare = 0
-    for _ in range(3):
-        m = differ + 1 + spare
-        empty = m * math.exp(-low * percent / 100 / m)
-        spare = math.ceil(empty + 5 * math.sqrt(empty))
-    return differ + 1 + spare, spare
-
-
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets linked at ``percent`` share at least one."""
-    n, low, high = _band(len(shingles))
-    bands = [(n, low, high)]
-    if 100 * len(shingles) >= percent * (high + 1):
-        bands.append(_band(high + 1))
-    keys = []
-    for n, low, high in bands:
-        m, spare = _parts(low, high, percent)
-        part = (shingles >> np.uint64(20)) % np.uint64(m)
-        order = np.argsort(part, kind="stable")
-        present, first = np.unique(part[order], return_index=True)
-        total = np.add.reduceat(mix(shingles[order] + np.uint64(n)), first)
-        keys.append(mix(total + (present + np.uint64(1 + (n << 32))) * _ODD[0]))
-        if m - len(present) > spare:
-            # Two sets that agree in empty parts only both have this many of them.
-            keys.append(mix(np.array([n], np.uint64) * _ODD[2]))
-    return np.concatenate(keys)
+def _votes(n: int, percent: int) -> int:
+    return 1 + (100 - percent) * n // 100
+
+
+def least_common(n: int, percent: int) -> int:
+    """How many posted shingles a set of ``n`` has in common with any partner,
+    at least: the smallest partner has as many shingles as both must share."""
+    shared = -(-percent * n // 100)
+    return min(shared, _votes(shared, percent))
 
 
 def linked(a: set, b: set, percent: int) -> bool:
@@ -152,11 +125,12 @@ def joined_sets(sets: list[np.ndarray], percent: int, labels: list[int] | None =
 
 
 def _measured(docs: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
-    """``id, n_shingles, node, keys``: a number for the set, and its part keys
-    where the task meets the set for the first time."""
+    """``id, n_shingles, needed, node, keys``: how many posted shingles a partner
+    has in common at least, a number for the set, and the shingles it posts where
+    the task meets the set for the first time."""
     schema = T.StructType([
         T.StructField("id", docs.schema["id"].dataType), T.StructField("n_shingles", T.LongType()),
-        T.StructField("node", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType())),
+        T.StructField("needed", T.LongType()), T.StructField("node", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType())),
     ])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,17 +141,56 @@ def _measured(docs: DataFrame, text_col: str, words: int, percent: int) -> DataF
                 node = int(mix((mix(s + _ODD[3])).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None
                 sizes.append(len(s))
                 nodes.append(node)
-                keys.append(None if node is None or node in seen else part_keys(s, percent).view(np.int64))
+                keys.append(None if node is None or node in seen else s[: posted(len(s), percent)].view(np.int64))
                 seen.add(node)
             yield pa.RecordBatch.from_arrays(
-                [column(batch, "id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                [column(batch, "id"), pa.array(sizes, pa.int64()),
+                 pa.array([least_common(n, percent) for n in sizes], pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 names=schema.names,
             )
 
     return docs.mapInArrow(measure, schema)
 
 
-def _same_part(keys: DataFrame) -> DataFrame:
+def _met_again(keys: DataFrame) -> DataFrame:
+    """The distinct rows ``key, node`` whose key several nodes have.
+
+    Rows are dealt by ranges of (key, node), so even a key of very many nodes
+    spreads over tasks; the first and last row of a range are always kept, as
+    their key may go on in the next one.
+    """
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, node, again = np.zeros(0, np.int64), np.zeros(0, np.int64), True
+        for batch in batches:
+            key, node = (np.concatenate([x, batch.column(i).to_numpy()]) for i, x in enumerate((key, node)))
+            if not len(key):
+                continue
+            new = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])])
+            key, node = key[new], node[new]
+            same = key[1:] == key[:-1]
+            keep = np.concatenate([[again], same])[:-1] | same
+            yield pa.RecordBatch.from_arrays([pa.array(key[:-1][keep]), pa.array(node[:-1][keep])], names=["key", "node"])
+            again = bool(same[-1]) if len(same) else again
+            key, node = key[-1:], node[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], names=["key", "node"])
+
+    return keys.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(repeated, "key long, node long")
+
+
+def _telling(keys: DataFrame, needed: DataFrame) -> DataFrame:
+    """``key, node``: of each node's posted shingles, the rarest ones, of which
+    it shares at least one with every partner.  ``needed`` says for each node
+    how many it shares at least."""
+    again = stage(_met_again(keys), "near-posted")
+    counts = again.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    lists = again.join(counts, "key").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("common"))
+    spare = F.size("common") - F.col("needed") + 1
+    enough = lists.join(needed, "node").where(spare > 0)
+    return enough.select(F.explode(F.slice("common", F.lit(1), spare.cast("int"))).alias("c"), "node").select("c.key", "node")
+
+
+def _same_key(keys: DataFrame) -> DataFrame:
     """``src, dst``: each node and the first one with the same key.
 
     Rows are dealt by ranges of (key, node), so even a key of very many nodes
@@ -272,7 +285,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     measured = stage(_measured(texts, "text", words, percent), "near-measured")
-    ties = stage(_same_part(measured.where("keys is not null").select(F.explode("keys").alias("key"), "node")), "near-edges")
+    keys = measured.where("keys is not null").select(F.explode("keys").alias("key"), "node")
+    needed = measured.where("keys is not null").select("node", "needed").distinct()
+    ties = stage(_same_key(_telling(keys, needed)), "near-edges")
     both = ties.unionByName(ties.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     sets = measured.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     groups = connected_components(both.select(F.col("src").alias("node")).distinct(), both).withColumnRenamed("label", "group")
