@@ -77,8 +77,8 @@ def least_common(n: int, percent: int) -> int:
     return min(shared, _votes(shared, percent))
 
 
-def linked(a: set, b: set, percent: int) -> bool:
-    both = len(a & b)
+def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
@@ -101,15 +101,14 @@ def joined_sets(sets: list[np.ndarray], percent: int, labels: list[int] | None =
         top[find(i)] = find(known.setdefault(label, i))
     matrix: dict[int, list[int]] = {}  # shingle -> unions that hold it
     members: dict[int, list[int]] = {}  # union -> its sets, by the set that opened it
-    held = [frozenset(s.tolist()) for s in sets]
-    for i in sorted(range(len(sets)), key=lambda i: len(held[i])):
-        query = held[i]
+    for i in sorted(range(len(sets)), key=lambda i: len(sets[i])):
+        query = sets[i].tolist()
         overlap = Counter(g for x in query for g in matrix.get(x, ()))
         home = None
         for g, n in overlap.most_common():
             if 100 * n < percent * len(query):
                 break
-            if find(g) == find(i) or any(linked(query, held[j], percent) for j in reversed(members[g])):
+            if find(g) == find(i) or any(linked(sets[i], sets[j], percent) for j in reversed(members[g])):
                 a, b = find(g), find(i)
                 top[max(a, b)] = min(a, b)
                 home = g if home is None else home
