@@ -4,7 +4,8 @@ Numbers, names and units are replaced by typed placeholders, so a question
 copied with other figures or other people keeps its template.  Documents and
 benchmark items are joined on hashes of template windows; where windows agree,
 the slots behind the placeholders must be filled consistently (one value of the
-item always becomes the same value in the document, and the reverse).
+item always becomes the same value in the document, and the reverse).  Words
+added or left out cut a copy into parts, which are put together again.
 """
 
 from __future__ import annotations
@@ -24,8 +25,15 @@ from backstop.llm.staging import column, utf8, without
 from backstop.llm.text_hashes import LOWER, PrefixHash, blocks, word_ranges
 
 WINDOW_TOKENS = 8
-# Share of an item's template that one aligned passage must cover.
+# Share of an item's template that the parts of one passage must cover together.
 MIN_COVERED = 0.5
+# Words kept in a row that make a match whatever their share of the item.
+MIN_RUN = 13
+# Shortest part that counts beside a matching window, and how many words may
+# have been added or left out between the two.
+MIN_PART, MAX_SHIFT = 4, 16
+# Tokens of documents looked up at once, and cells compared at once.
+BLOCK_TOKENS, BLOCK_CELLS = 1 << 17, 1 << 20
 # Items matched in one pass over the documents; more take further passes.
 BLOCK_ITEMS = 200_000
 
@@ -112,6 +120,101 @@ def window_hashes(tokens: np.ndarray, size: int = WINDOW_TOKENS) -> np.ndarray:
     return found
 
 
+# Tokens ``[item, item + size)`` of an item stand at ``[doc, doc + size)`` of a document.
+Part = tuple[int, int, int]
+
+
+def common_parts(item: Template, doc: Template, shifts: list[int]) -> list[Part]:
+    """Runs of equal tokens at the given shifts between item and document and near them."""
+    n = len(item.tokens)
+    near = np.unique(np.add.outer(np.array(shifts), np.arange(-MAX_SHIFT, MAX_SHIFT + 1)))
+    parts = []
+    for block in np.array_split(near, -(-len(near) * n // BLOCK_CELLS)):
+        at = np.add.outer(block, np.arange(n))
+        same = (at >= 0) & (at < len(doc.tokens))
+        same &= item.tokens == doc.tokens[np.clip(at, 0, len(doc.tokens) - 1)]
+        edges = np.diff(np.pad(same, ((0, 0), (1, 1))).astype(np.int8))
+        (row, start), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+        long = end - start >= min(MIN_PART, n)
+        parts += zip(start[long].tolist(), (start + block[row])[long].tolist(), (end - start)[long].tolist())
+    return parts
+
+
+def longest_chain(parts: list[Part], reach: int) -> list[Part]:
+    """The parts that cover most tokens in the order of both texts, at most
+    ``reach`` tokens of the document apart; where two overlap, the later is cut."""
+    parts = sorted(parts, key=lambda part: (part[1], part[0]))
+    item, doc, size = np.array(parts).T
+    covered, before = size.copy(), np.full(len(parts), -1)
+    longest = int(size.max())
+    for j in range(1, len(parts)):
+        i = int(np.searchsorted(doc, doc[j] - reach - longest))
+        over = np.maximum(0, np.maximum(item[i:j] + size[i:j] - item[j], doc[i:j] + size[i:j] - doc[j]))
+        joined = covered[i:j] + size[j] - over
+        joined[(over >= size[j]) | (item[i:j] >= item[j]) | (doc[i:j] + size[i:j] + reach < doc[j])] = 0
+        if len(joined) and joined.max() > covered[j]:
+            before[j] = i + int(joined.argmax())
+            covered[j] = joined.max()
+    chain, j = [], int(covered.argmax())
+    while j >= 0:
+        i = int(before[j])
+        over = max(0, item[i] + size[i] - item[j], doc[i] + size[i] - doc[j]) if i >= 0 else 0
+        chain.append((int(item[j] + over), int(doc[j] + over), int(size[j] - over)))
+        j = i
+    return chain[::-1]
+
+
+class Passage:
+    """Parts of an item in one place of a document, with consistently filled slots."""
+
+    def __init__(self, item: Template, doc: Template):
+        self.item, self.doc = item, doc
+        self.slots: set[tuple[bytes, bytes]] = set()
+        self.covered, self.run, self.first = 0, 0, len(doc.tokens)
+
+    def add(self, part: Part) -> bool:
+        """Take the part in, unless its slots contradict those taken before."""
+        a, p, size = part
+        pairs = [(self.item.slot(a + k), self.doc.slot(p + k)) for k in np.flatnonzero(self.item.tokens[a : a + size] <= UNIT).tolist()]
+        slots = self.slots.union(pairs)
+        if not len(slots) == len({x for x, _ in slots}) == len({y for _, y in slots}):
+            return False
+        self.slots = slots
+        self.covered += size
+        self.run = max(self.run, size - sum(x != y for x, y in pairs))
+        self.first = min(self.first, p)
+        return True
+
+    def found(self) -> tuple[float, int, bool] | None:
+        share = self.covered / len(self.item.tokens)
+        if share < MIN_COVERED and self.run < MIN_RUN:
+            return None
+        return share, int(self.doc.starts[self.first]), all(x == y for x, y in self.slots)
+
+
+def unchanged_runs(item: Template, doc: Template, part: Part) -> list[Part]:
+    """The runs of at least ``MIN_RUN`` tokens within the part whose slots kept their values."""
+    a, p, size = part
+    cuts = [k for k in range(size) if item.tokens[a + k] <= UNIT and item.slot(a + k) != doc.slot(p + k)]
+    return [(a + i + 1, p + i + 1, j - i - 1) for i, j in zip([-1, *cuts], [*cuts, size]) if j - i > MIN_RUN]
+
+
+def best_passage(item: Template, doc: Template, shifts: list[int]) -> tuple[float, int, bool] | None:
+    """``(covered share, first byte, verbatim)`` of the item in the document, if it is there."""
+    parts = []
+    for part in common_parts(item, doc, shifts):
+        parts += [part] if Passage(item, doc).add(part) else unchanged_runs(item, doc, part)
+    if not parts:
+        return None
+    found = []
+    for chain in (longest_chain(parts, len(item.tokens)), [max(parts, key=lambda part: part[2])]):
+        passage = Passage(item, doc)
+        for part in sorted(chain, key=lambda part: -part[2]):
+            passage.add(part)
+        found.append(passage.found())
+    return max((f for f in found if f), key=lambda f: f[0], default=None)
+
+
 class ItemIndex:
     """Template windows of a block of benchmark items."""
 
@@ -129,32 +232,40 @@ class ItemIndex:
         self.owner, self.at = (np.concatenate([*x, np.zeros(0, int)]).astype(int)[order] for x in (owner, at))
         self.sizes = sorted({min(WINDOW_TOKENS, len(t.tokens)) for t in self.items if len(t.tokens)})
 
-    def matches(self, doc: Template) -> list[tuple[object, float, int, bool]]:
-        """``(item, covered share, first byte in the document, verbatim)`` of each item found."""
-        tokens = doc.tokens
-        aligned: dict[tuple[int, int], set[int]] = defaultdict(set)
+    def matches(self, docs: list[Template]) -> list[tuple[int, object, float, int, bool]]:
+        """``(document, item, covered share, first byte in the document, verbatim)`` of each item found."""
+        # A token that no item has ends each document.
+        tokens = np.concatenate([x for doc in docs for x in (doc.tokens, np.zeros(1, np.uint64))])
+        starts = np.cumsum([0, *(len(doc.tokens) + 1 for doc in docs)])
+        shifts: dict[tuple[int, int], set[int]] = defaultdict(set)
         for size in self.sizes:
             if len(tokens) < size:
                 continue
             found = window_hashes(tokens, size)
             first = np.searchsorted(self.hashes, found)
             hit = np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == found)
-            for p in hit.tolist():
+            for p, d in zip(hit.tolist(), (np.searchsorted(starts, hit, "right") - 1).tolist()):
                 k = int(first[p])
                 while k < len(self.hashes) and self.hashes[k] == found[p]:
-                    if min(WINDOW_TOKENS, len(self.items[self.owner[k]].tokens)) == size:
-                        aligned[int(self.owner[k]), p - int(self.at[k])].update(range(int(self.at[k]), int(self.at[k]) + size))
+                    i = int(self.owner[k])
+                    if min(WINDOW_TOKENS, len(self.items[i].tokens)) == size:
+                        shifts[d, i].add(p - int(starts[d]) - int(self.at[k]))
                     k += 1
-        best: dict[int, tuple[float, int, bool]] = {}
-        for (i, shift), covered in aligned.items():
-            item = self.items[i]
-            share = len(covered) / len(item.tokens)
-            if share < MIN_COVERED or share <= best.get(i, (0,))[0]:
-                continue
-            slots = [(item.slot(t), doc.slot(t + shift)) for t in sorted(covered) if item.tokens[t] <= UNIT]
-            if len(set(slots)) == len({a for a, _ in slots}) == len({b for _, b in slots}):
-                best[i] = (share, int(doc.starts[min(covered) + shift]), all(a == b for a, b in slots))
-        return [(self.keys[i], *found) for i, found in sorted(best.items())]
+        found = [(d, i, best_passage(self.items[i], docs[d], list(near))) for (d, i), near in sorted(shifts.items())]
+        return [(d, self.keys[i], *passage) for d, i, passage in found if passage]
+
+
+def in_blocks(docs: Iterator[Template]) -> Iterator[list[Template]]:
+    """The templates in lists of about ``BLOCK_TOKENS`` tokens."""
+    block, held = [], 0
+    for doc in docs:
+        block.append(doc)
+        held += len(doc.tokens) + 1
+        if held >= BLOCK_TOKENS:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -162,7 +273,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """One row per document and benchmark item found in it:
     ``id_col, item_col, covered, first_byte, verbatim``.
 
-    ``covered`` is the share of the item's template found in one place,
+    ``covered`` is the share of the item's template found in one place, at least
+    ``MIN_COVERED`` unless ``MIN_RUN`` words of it stand there in a row,
     ``first_byte`` where it starts (UTF-8 bytes from 0), ``verbatim`` whether all
     slots kept the item's values.  Null and blank texts on either side match
     nothing; a repeated document or item matches as often as it stands there.
@@ -184,11 +296,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(shared.value)
             for batch in batches:
-                rows, at = [], []
-                for i, template in enumerate(templates(utf8(batch, text_col))):
-                    found = index.matches(template) if len(index.hashes) else []
-                    rows += found
-                    at += [i] * len(found)
+                rows, at, done = [], [], 0
+                for block in in_blocks(templates(utf8(batch, text_col))):
+                    for d, *found in index.matches(block) if len(index.hashes) else []:
+                        rows.append(found)
+                        at.append(done + d)
+                    done += len(block)
                 yield pa.RecordBatch.from_arrays([
                     column(batch, id_col).take(pa.array(at, pa.int64())), pa.array([r[0] for r in rows], item_type),
                     pa.array([r[1] for r in rows], pa.float64()), pa.array([r[2] for r in rows], pa.int64()),

@@ -104,6 +104,20 @@ def test_reparameterised_items_are_found(spark):
     assert decontamination.drop_matches(frame(spark, texts), benchmark).count() == len(texts) - 2
 
 
+def test_edited_and_partial_items_are_found(spark):
+    # Made-up words; the copies have words added, left out, or only a part of the item.
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    item, long = words[:38], words
+    texts = [
+        [*item[:13], "extra", *item[13:25], "extra", *item[25:]], item[10:28], long[20:49],
+        [*item[:9], *item[10:19], *item[20:26]], item[:10], [*item[:6], "extra", *item[6:12]],
+    ]
+    benchmark = spark.createDataFrame([("q", " ".join(item)), ("long", " ".join(long[38:] + long[:38]))], "item_id string, text string")
+    found = decontamination.benchmark_matches(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    covered = {r.doc_id: r.covered for r in found if r.item_id == "q"}
+    assert covered == pytest.approx({0: 1.0, 1: 18 / 38, 2: 18 / 38, 3: 24 / 38})
+
+
 def test_archives_round_trip(spark):
     texts = [*ODD, "a" * 20000, "word " * 5000, "s" * 999, "s" * 999]
     pages = spark.createDataFrame([(i, f"http://x/{i} é", t, 0) for i, t in enumerate(texts)], "page_id long, url string, html string, data int")
