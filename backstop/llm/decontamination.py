@@ -4,8 +4,9 @@ Numbers, names and units are replaced by typed placeholders, so a question
 copied with other figures or other people keeps its template.  Documents and
 benchmark items are joined on hashes of template windows; where windows agree,
 the slots behind the placeholders must be filled consistently (one value of the
-item always becomes the same value in the document, and the reverse).  Words
-added or left out cut a copy into parts, which are put together again.
+item always becomes the same value in the document).  A word with a capital that
+opens a sentence or a line may be a name or not, so both readings are joined.
+Words added or left out cut a copy into parts, which are put together again.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ MIN_RUN = 13
 # Shortest part that counts beside a matching window, and how many words may
 # have been added or left out between the two.
 MIN_PART, MAX_SHIFT = 4, 16
-# Tokens of documents looked up at once, and cells compared at once.
-BLOCK_TOKENS, BLOCK_CELLS = 1 << 17, 1 << 20
+# Words that must be left in a window when opening words are read as names.
+MIN_WORDS = 3
+# Tokens of documents looked up at once, windows hashed at once in all their
+# readings, and cells compared at once.
+BLOCK_TOKENS, BLOCK_WINDOWS, BLOCK_CELLS = 1 << 17, 1 << 13, 1 << 20
 # Items matched in one pass over the documents; more take further passes.
 BLOCK_ITEMS = 200_000
 
@@ -60,9 +64,11 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Template:
-    """Template tokens of one text, and the byte range of the words behind each."""
+    """Template tokens of one text, which of them open a sentence and may be
+    names, and the byte range of the words behind each."""
 
     tokens: np.ndarray
+    opening: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     text: bytes
@@ -74,7 +80,8 @@ class Template:
 def templates(texts: list[bytes]) -> Iterator[Template]:
     """The template of each text: words in lower case without the marks around
     them, with placeholders for numbers, for units after numbers, and for names
-    (capitals that open neither a sentence nor a line)."""
+    (capitals that open neither a sentence nor a line; those that do are marked
+    as ``opening``)."""
     at = 0
     for data, bounds in blocks(texts):
         starts, ends = word_ranges(data)
@@ -89,7 +96,8 @@ def templates(texts: list[bytes]) -> Iterator[Template]:
         breaks = np.concatenate([[0], np.cumsum(data == 10)])
         opens |= np.concatenate([[-1], breaks[starts[:-1]]]) != breaks[starts] if len(starts) else opens
         length = bare[ends] - bare[starts]
-        name = ~opens & ~number & (upper > 0) & ((upper < length) | (length == 1)) & _UPPER[data[starts]]
+        capital = ~number & (upper > 0) & ((upper < length) | (length == 1)) & _UPPER[data[starts]]
+        name = capital & ~opens
         after_number = np.concatenate([[False], number[:-1]]) if len(starts) else number
         unit = after_number & np.isin(token, _unit_tokens())
         token[number], token[name], token[unit] = NUMBER, NAME, UNIT
@@ -98,7 +106,7 @@ def templates(texts: list[bytes]) -> Iterator[Template]:
         first = np.searchsorted(starts, bounds)
         for i, (a, b) in enumerate(zip(first, first[1:])):
             keep = np.flatnonzero(full[a:b] & ~(follows[a:b] & (np.arange(a, b) > a))) + a
-            yield Template(token[keep], starts[keep] - bounds[i], ends[keep] - bounds[i], texts[at + i])
+            yield Template(token[keep], (capital & opens & ~unit)[keep], starts[keep] - bounds[i], ends[keep] - bounds[i], texts[at + i])
         at += len(bounds) - 1
 
 
@@ -108,16 +116,28 @@ def _unit_tokens() -> np.ndarray:
     return PrefixHash(data).ranges(*word_ranges(data)) | np.uint64(4)
 
 
-def window_hashes(tokens: np.ndarray, size: int = WINDOW_TOKENS) -> np.ndarray:
-    """Hash of every run of ``size`` tokens; of all tokens when there are fewer."""
+def window_hashes(tokens: np.ndarray, opening: np.ndarray, size: int = WINDOW_TOKENS) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every run of ``size`` tokens (of all tokens when there
+    are fewer), once for each reading of its opening words as words or names."""
     size = min(size, len(tokens))
-    if not size:
-        return np.zeros(0, np.uint64)
-    found = np.zeros(len(tokens) - size + 1, np.uint64)
-    for k in range(size):
-        found = (found ^ tokens[k : k + len(found)]) * _FACTOR
-        found ^= found >> np.uint64(29)
-    return found
+    starts, hashes = [np.zeros(0, int)], [np.zeros(0, np.uint64)]
+    for begin in range(0, len(tokens) - size + 1 if size else 0, BLOCK_WINDOWS):
+        at = np.arange(begin, min(begin + BLOCK_WINDOWS, len(tokens) - size + 1))
+        words = np.concatenate([[0], np.cumsum(tokens[begin : at[-1] + size] > UNIT)])
+        left = words[at - begin + size] - words[at - begin]
+        found = np.zeros(len(at), np.uint64)
+        for k in range(size):
+            token = tokens[at + k]
+            named = np.flatnonzero(opening[at + k] & (left > MIN_WORDS))
+            if len(named):
+                at, found = np.concatenate([at, at[named]]), np.concatenate([found, found[named]])
+                left = np.concatenate([left, left[named] - 1])
+                token = np.concatenate([token, np.full(len(named), NAME, np.uint64)])
+            found = (found ^ token) * _FACTOR
+            found ^= found >> np.uint64(29)
+        starts.append(at)
+        hashes.append(found)
+    return np.concatenate(starts), np.concatenate(hashes)
 
 
 # Tokens ``[item, item + size)`` of an item stand at ``[doc, doc + size)`` of a document.
@@ -127,12 +147,14 @@ Part = tuple[int, int, int]
 def common_parts(item: Template, doc: Template, shifts: list[int]) -> list[Part]:
     """Runs of equal tokens at the given shifts between item and document and near them."""
     n = len(item.tokens)
+    item_name, doc_name = (t.opening | (t.tokens == NAME) for t in (item, doc))
     near = np.unique(np.add.outer(np.array(shifts), np.arange(-MAX_SHIFT, MAX_SHIFT + 1)))
     parts = []
     for block in np.array_split(near, -(-len(near) * n // BLOCK_CELLS)):
         at = np.add.outer(block, np.arange(n))
         same = (at >= 0) & (at < len(doc.tokens))
-        same &= item.tokens == doc.tokens[np.clip(at, 0, len(doc.tokens) - 1)]
+        at = np.clip(at, 0, len(doc.tokens) - 1)
+        same &= (item.tokens == doc.tokens[at]) | (item_name & doc_name[at])
         edges = np.diff(np.pad(same, ((0, 0), (1, 1))).astype(np.int8))
         (row, start), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
         long = end - start >= min(MIN_PART, n)
@@ -164,38 +186,58 @@ def longest_chain(parts: list[Part], reach: int) -> list[Part]:
     return chain[::-1]
 
 
+def changed(item: Template, doc: Template, part: Part) -> list[int]:
+    """Places in the part whose words differ between item and document."""
+    a, p, size = part
+    slots = (item.tokens[a : a + size] <= UNIT) | (item.tokens[a : a + size] != doc.tokens[p : p + size])
+    return [k for k in np.flatnonzero(slots).tolist() if item.slot(a + k) != doc.slot(p + k)]
+
+
 class Passage:
     """Parts of an item in one place of a document, with consistently filled slots."""
 
     def __init__(self, item: Template, doc: Template):
         self.item, self.doc = item, doc
-        self.slots: set[tuple[bytes, bytes]] = set()
-        self.covered, self.run, self.first = 0, 0, len(doc.tokens)
+        self.slots: dict[bytes, bytes] = {}
+        self.covered, self.kept, self.differ, self.run, self.first = 0, 0, 0, 0, len(doc.tokens)
 
     def add(self, part: Part) -> bool:
-        """Take the part in, unless its slots contradict those taken before."""
+        """Take the part in, unless its slots contradict those taken before.
+
+        An opening word is no certain slot: where it contradicts, it only
+        doesn't count as covered.
+        """
         a, p, size = part
-        pairs = [(self.item.slot(a + k), self.doc.slot(p + k)) for k in np.flatnonzero(self.item.tokens[a : a + size] <= UNIT).tolist()]
-        slots = self.slots.union(pairs)
-        if not len(slots) == len({x for x, _ in slots}) == len({y for _, y in slots}):
-            return False
+        slots, item, doc = dict(self.slots), self.item, self.doc
+        certain = (item.tokens[a : a + size] <= UNIT) & (doc.tokens[p : p + size] <= UNIT)
+        for k in np.flatnonzero(certain).tolist():
+            value = doc.slot(p + k)
+            if slots.setdefault(item.slot(a + k), value) != value:
+                return False
+        differ = changed(item, doc, part)
+        names = [(item.slot(a + k), doc.slot(p + k)) for k in differ if not certain[k]]
+        self.covered += size - sum(slots.setdefault(name, value) != value for name, value in names)
         self.slots = slots
-        self.covered += size
-        self.run = max(self.run, size - sum(x != y for x, y in pairs))
+        self.run = max(self.run, size - len(differ))
         self.first = min(self.first, p)
+        self.kept += size - len(differ)
+        self.differ += len(differ)
         return True
 
     def found(self) -> tuple[float, int, bool] | None:
         share = self.covered / len(self.item.tokens)
         if share < MIN_COVERED and self.run < MIN_RUN:
             return None
-        return share, int(self.doc.starts[self.first]), all(x == y for x, y in self.slots)
+        # Rows of figures fit each other easily: there, different values must stay different.
+        if self.kept < MIN_WORDS and len(set(self.slots.values())) < len(self.slots):
+            return None
+        return share, int(self.doc.starts[self.first]), not self.differ
 
 
 def unchanged_runs(item: Template, doc: Template, part: Part) -> list[Part]:
     """The runs of at least ``MIN_RUN`` tokens within the part whose slots kept their values."""
     a, p, size = part
-    cuts = [k for k in range(size) if item.tokens[a + k] <= UNIT and item.slot(a + k) != doc.slot(p + k)]
+    cuts = changed(item, doc, part)
     return [(a + i + 1, p + i + 1, j - i - 1) for i, j in zip([-1, *cuts], [*cuts, size]) if j - i > MIN_RUN]
 
 
@@ -223,10 +265,10 @@ class ItemIndex:
         self.items = list(templates([(text or "").encode() for _, text in items]))
         hashes, owner, at = [], [], []
         for i, item in enumerate(self.items):
-            found = window_hashes(item.tokens)
+            starts, found = window_hashes(item.tokens, item.opening)
             hashes.append(found)
             owner.append(np.full(len(found), i))
-            at.append(np.arange(len(found)))
+            at.append(starts)
         order = np.argsort(joined := np.concatenate([*hashes, np.zeros(0, np.uint64)]), kind="stable")
         self.hashes = joined[order]
         self.owner, self.at = (np.concatenate([*x, np.zeros(0, int)]).astype(int)[order] for x in (owner, at))
@@ -236,17 +278,18 @@ class ItemIndex:
         """``(document, item, covered share, first byte in the document, verbatim)`` of each item found."""
         # A token that no item has ends each document.
         tokens = np.concatenate([x for doc in docs for x in (doc.tokens, np.zeros(1, np.uint64))])
+        opening = np.concatenate([x for doc in docs for x in (doc.opening, np.zeros(1, bool))])
         starts = np.cumsum([0, *(len(doc.tokens) + 1 for doc in docs)])
         shifts: dict[tuple[int, int], set[int]] = defaultdict(set)
         for size in self.sizes:
             if len(tokens) < size:
                 continue
-            found = window_hashes(tokens, size)
+            at, found = window_hashes(tokens, opening, size)
             first = np.searchsorted(self.hashes, found)
             hit = np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == found)
-            for p, d in zip(hit.tolist(), (np.searchsorted(starts, hit, "right") - 1).tolist()):
-                k = int(first[p])
-                while k < len(self.hashes) and self.hashes[k] == found[p]:
+            for h, p, d in zip(hit.tolist(), at[hit].tolist(), (np.searchsorted(starts, at[hit], "right") - 1).tolist()):
+                k = int(first[h])
+                while k < len(self.hashes) and self.hashes[k] == found[h]:
                     i = int(self.owner[k])
                     if min(WINDOW_TOKENS, len(self.items[i].tokens)) == size:
                         shifts[d, i].add(p - int(starts[d]) - int(self.at[k]))

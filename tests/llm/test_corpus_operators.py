@@ -118,6 +118,21 @@ def test_edited_and_partial_items_are_found(spark):
     assert covered == pytest.approx({0: 1.0, 1: 18 / 38, 2: 18 / 38, 3: 24 / 38})
 
 
+def test_items_with_other_names_at_sentence_starts_are_found(spark):
+    # Made-up question; the copies change names and numbers, one gives two numbers the same value.
+    item = "Tom has 3 red apples. Anna has 4 green apples. Ben has twice as many as Anna. How many in all?"
+    texts = [
+        "Lea has 7 red apples. Paul has 9 green apples. Kim has twice as many as Paul. How many in all?",
+        "Tom has 5 red apples. Anna has 5 green apples. Ben has twice as many as Anna. How many in all?",
+        "So Lea has 7 red apples, Paul has 9 green apples, Kim has twice as many as Paul, how many in all?",
+        "Lea has a red house. Paul has green eyes. Kim has twice the luck of Paul. Who is it?",
+    ]
+    benchmark = spark.createDataFrame([("q", item), ("name", "Anna"), ("list", "Tom\nAnna\nBen\nLea\nKim\nPaul\nIda\nMax")], "item_id string, text string")
+    found = decontamination.benchmark_matches(frame(spark, [*texts, "Rome\nOslo\nBern\nParis\nVienna\nMadrid\nLima\nCairo"]), benchmark).collect()
+    assert sorted((r.doc_id, r.covered, r.verbatim) for r in found if r.item_id == "q") == [(i, 1.0, False) for i in range(3)]
+    assert not [r for r in found if r.item_id == "list"]
+
+
 def test_archives_round_trip(spark):
     texts = [*ODD, "a" * 20000, "word " * 5000, "s" * 999, "s" * 999]
     pages = spark.createDataFrame([(i, f"http://x/{i} é", t, 0) for i, t in enumerate(texts)], "page_id long, url string, html string, data int")
