@@ -3,8 +3,9 @@
 Known licence texts are indexed by word: each word has its postings
 ``(template, position)`` and an inverse document frequency over the templates.
 A file looks up only its rarest licence words; postings that agree on the
-relative position between file and template propose a licence there, which
-counts only if the template's mandatory key phrases stand around that place.
+relative position between file and template, up to a few words added or left
+out, propose a licence there, which counts only if the template's mandatory key
+phrases stand around that place.
 """
 
 from __future__ import annotations
@@ -63,8 +64,11 @@ TEMPLATES = (
     ("unlicense", "This is free and unencumbered software released into the public domain", ("unencumbered software",)),
 )
 
-# Share of a template's rare words that must agree on one relative position.
+# Share of a template's rare words that must agree on one relative position, and
+# by how many words it may shift within the text: conditions are numbered, names
+# of holders are longer than the template's.
 ALIGNED_SHARE = 0.6
+MAX_SHIFT = 8
 
 
 def words(text: bytes) -> list[bytes]:
@@ -101,23 +105,53 @@ class LicenseIndex:
         """Number of words, places of naming phrases, and score by template label."""
         found = words(text)
         known = self.known
-        votes: dict[tuple[int, int], float] = defaultdict(float)
+        votes: list[dict[int, float]] = [defaultdict(float) for _ in self.labels]
         places = []
         for i, w in [(i, w) for i, w in enumerate(found) if w in known]:
             for parts, label in self.phrases.get(w, ()):
                 if found[i : i + len(parts)] == parts:
                     places.append((i, label))
             for t, at in self.postings.get(w, ()):
-                votes[t, i - at] += self.idf[w]
+                votes[t][i - at] += self.idf[w]
         scores: dict[str, float] = {}
-        for (t, shift), weight in votes.items():
-            share = weight / self.weight[t]
-            if share >= ALIGNED_SHARE and share > scores.get(self.labels[t], 0) and self._has_keys(found, t, shift):
-                scores[self.labels[t]] = min(1.0, share)
+        for t, near in enumerate(votes):
+            for shift in self._proposed(near, ALIGNED_SHARE * self.weight[t]):
+                share = self._aligned(found, t, shift) / self.weight[t]
+                if share >= ALIGNED_SHARE and share > scores.get(self.labels[t], 0) and self._has_keys(found, t, shift):
+                    scores[self.labels[t]] = min(1.0, share)
         return len(found), places, scores
 
+    @staticmethod
+    def _proposed(votes: dict[int, float], needed: float) -> Iterator[int]:
+        """Relative positions that may reach the needed weight with those up to ``MAX_SHIFT`` after them."""
+        if sum(votes.values()) < needed - 1e-6:
+            return
+        shifts, total, end = sorted(votes), 0.0, 0
+        for shift in shifts:
+            while end < len(shifts) and shifts[end] <= shift + MAX_SHIFT:
+                total += votes[shifts[end]]
+                end += 1
+            if total >= needed - 1e-6:
+                yield shift
+            total -= votes[shift]
+
+    def _around(self, found: list[bytes], t: int, shift: int) -> tuple[int, int]:
+        return max(0, shift), max(0, min(len(found), shift + MAX_SHIFT + self.lengths[t]))
+
+    def _aligned(self, found: list[bytes], t: int, shift: int) -> float:
+        """Weight of the template's rare words found there, each word of either text counted once."""
+        taken, weight = set(), 0.0
+        for i in range(*self._around(found, t, shift)):
+            for owner, at in self.postings.get(found[i], ()):
+                if owner == t and at not in taken and shift <= i - at <= shift + MAX_SHIFT:
+                    taken.add(at)
+                    weight += self.idf[found[i]]
+                    break
+        return weight
+
     def _has_keys(self, found: list[bytes], t: int, shift: int) -> bool:
-        around = b" ".join(found[max(0, shift) : max(0, shift + self.lengths[t])])
+        start, end = self._around(found, t, shift)
+        around = b" ".join(found[start:end])
         return all(b" ".join(k) in around for k in self.keys[t])
 
 

@@ -166,6 +166,19 @@ def test_licenses(spark):
     assert found[2].places == [1, 4] and not any(found[i].labels for i in range(3, len(texts)))
 
 
+def test_licences_with_added_words():
+    numbered = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."""
+    named = "To the extent possible under law, Jane Mary Doe has waived all copyright and related or neighboring rights to this work"
+    prefixed = "\n".join("dnl " + license_scan.TEMPLATES[0][1][i : i + 70] for i in range(0, 420, 70))
+    scattered = " and other words that say nothing ".join(license_scan.TEMPLATES[3][1].split())
+    index = license_scan.LicenseIndex()
+    found = [index.scan(text.encode())[2] for text in (numbered, named, prefixed, scattered)]
+    assert [list(scores) for scores in found] == [["bsd"], ["cc0"], ["mit"], []]
+    assert found[0]["bsd"] == pytest.approx(1.0) and found[1]["cc0"] > 0.8
+
+
 def test_no_rows(spark):
     none = frame(spark, ["x"]).where("false")
     pages = none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("html"))
