@@ -434,7 +434,8 @@ def amount_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def closure_propensity_model(spark: SparkSession, source_dir: str, horizon_days: int = 30) -> DataFrame:
-    """Scores of every example from a model trained on a random 80%."""
+    """Scores of every transaction from a model trained on a random 80% of those
+    whose horizon is over."""
     scores, _ = models.closure_propensity(_src(spark, source_dir).ledger, horizon_days)
     return scores
 

@@ -64,12 +64,12 @@ def amount_anomaly_scores(current_ledger: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def closure_examples(ledger: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """One example per transaction: its first OPEN load, labelled 1 when a
-    CLOSED load of the same id follows within ``horizon_days`` days.
+def closure_candidates(ledger: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """One row per transaction: its first OPEN load, labelled 1 when a CLOSED
+    load of the same id follows within ``horizon_days`` days, else 0.
 
-    Only loads whose whole label window lies inside the ledger's history are
-    kept, so a recent open transaction is never counted as "not closed".
+    ``window_over`` tells whether the whole label window lies inside the
+    ledger's history; before that, a transaction not closed yet has a null label.
     """
     valid = ledger.where(is_iso_date("partition_date"))
     last_load = valid.agg(F.max(F.try_to_date("partition_date", "yyyy-MM-dd"))).scalar()
@@ -92,10 +92,12 @@ def closure_examples(ledger: DataFrame, horizon_days: int = 30) -> DataFrame:
         "left",
     ).groupBy(*opens.columns).agg(F.max(F.col("_cid").isNotNull().cast("int")).alias("label"))
     entries = strict_guarantors("guarantors")
-    return labelled.where(F.date_add(opened, horizon_days) <= last_load).select(
+    window_over = F.date_add(opened, horizon_days) <= last_load
+    return labelled.select(
         "transaction_id",
         F.col("partition_date").alias("observed_date"),
-        F.col("label").cast("double").alias("label"),
+        window_over.alias("window_over"),
+        F.when(window_over | (F.col("label") == 1), F.col("label").cast("double")).alias("label"),
         F.log1p(F.abs(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)))).alias("log_amount"),
         F.coalesce(F.col("amount") < 0, F.lit(False)).cast("double").alias("negative_amount"),
         F.coalesce(F.size(entries), F.lit(-1)).cast("double").alias("guarantors"),
@@ -106,6 +108,12 @@ def closure_examples(ledger: DataFrame, horizon_days: int = 30) -> DataFrame:
     )
 
 
+def closure_examples(ledger: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """The candidates to learn from: those whose label window is over, so a
+    recent open transaction is never counted as "not closed"."""
+    return closure_candidates(ledger, horizon_days).where("window_over").drop("window_over")
+
+
 def closure_pipeline() -> Pipeline:
     cats = ["txn_class", "country", "currency"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
@@ -120,19 +128,20 @@ def closure_pipeline() -> Pipeline:
 
 
 def closure_propensity(ledger: DataFrame, horizon_days: int = 30, test_fraction: float = 0.2, seed: int = 7):
-    """Train on a random part of the examples and score every example.
+    """Train on a random part of the examples and score every transaction.
 
     Returns (scores, held-out AUC): scores has transaction_id, observed_date,
-    label, split ('train' or 'test') and score, the probability of closing
+    label (null while the outcome is open), split ('train', 'test', or 'recent'
+    where the horizon is not over yet) and score, the probability of closing
     within the horizon.
     """
     examples = closure_examples(ledger, horizon_days)
     train, test = examples.randomSplit([1 - test_fraction, test_fraction], seed=seed)
     model = closure_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
-    scored = model.transform(
-        train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
-    )
+    recent = closure_candidates(ledger, horizon_days).where("NOT window_over").drop("window_over")
+    parts = [part.withColumn("split", F.lit(name)) for name, part in (("train", train), ("test", test), ("recent", recent))]
+    scored = model.transform(parts[0].unionByName(parts[1]).unionByName(parts[2]))
     out = scored.select(
         "transaction_id", "observed_date", "label", "split",
         vector_to_array("probability")[1].alias("score"),

@@ -74,6 +74,21 @@ def test_closure_examples_respect_the_horizon(spark):
     assert got == {"A": 1.0, "B": 0.0}
 
 
+def test_recent_open_transactions_are_scored(spark):
+    # Made-up ledger: every third transaction closes after 10 days; the last month's horizon is not over.
+    start, rows = dt.date(2025, 1, 1), []
+    for i in range(90):
+        opened, closed = (start + dt.timedelta(days=i)).isoformat(), start + dt.timedelta(days=i + 10)
+        rows.append(R.txn(f"T{i}", initiated=opened, partition=opened))
+        if i % 3 == 0 and closed < start + dt.timedelta(days=90):
+            rows.append(R.txn(f"T{i}", status="CLOSED", initiated=opened, partition=closed.isoformat()))
+    scores, _ = models.closure_propensity(R.ledger(spark, rows))
+    got = {int(r.transaction_id[1:]): r for r in scores.collect()}
+    assert sorted(got) == list(range(90)) and all(0 <= r.score <= 1 for r in got.values())
+    assert {i for i, r in got.items() if r.split == "recent"} == set(range(60, 90))
+    assert all(got[i].label == (1.0 if i % 3 == 0 and i < 80 else None if i >= 60 else 0.0) for i in got)
+
+
 def test_closure_scores_are_calibrated_on_the_ledger(spark, data_root):
     scores, auc = models.closure_propensity(Sources(spark, os.path.join(data_root, "sf0.01")).ledger)
     test = scores.where(F.col("split") == "test").toPandas()
