@@ -27,42 +27,46 @@ def normalised(text: str | Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     broadcast_marks: int = BROADCAST_MARKS) -> DataFrame:
+                     broadcast_marks: int = BROADCAST_MARKS, with_digest: bool = False) -> DataFrame:
     """One row per input row: ``id_col, keep_id, group_size, kept``.
 
     ``keep_id`` is the smallest id among rows with an equal text and
     ``group_size`` their number.  Null texts equal empty ones.  A row with a
     null id is kept only in a group that has no other id; rows repeated with
     the same id count each and are all ``kept`` if that id is.
-    Other columns of ``docs`` are ignored.
+    ``with_digest`` adds ``text_sha256``, the digest of the row's normalised
+    text, which then is taken of every row.  Other columns of ``docs`` are ignored.
     """
     text = normalised(F.col(text_col))
+    digest = F.unhex(F.sha2("t", 256)).alias("digest")
+    carried = ["digest"] if with_digest else []
     marked = docs.select(F.col(id_col).alias("id"), text.alias("t")).select(
-        "id", F.length("t").alias("len"), F.xxhash64(F.substring("t", 1, HEAD_CHARS)).alias("head")
+        "id", F.length("t").alias("len"), F.xxhash64(F.substring("t", 1, HEAD_CHARS)).alias("head"), *([digest] if with_digest else [])
     )
     marks = stage(marked, "exact-marks")
     same_length = marks.groupBy("len", "head").agg(F.count(F.lit(1)).alias("n"))
     suspects = stage(same_length.where("n > 1").select("len", "head"), "exact-suspects")
 
-    full = docs.select(F.col(id_col).alias("id"), text.alias("t")).withColumns(
+    full = marks if with_digest else docs.select(F.col(id_col).alias("id"), text.alias("t")).withColumns(
         {"len": F.length("t"), "head": F.xxhash64(F.substring("t", 1, HEAD_CHARS))}
     )
     few = suspects.count() <= broadcast_marks
     full = full.join(F.broadcast(suspects) if few else suspects, ["len", "head"], "left_semi")
-    hashed = stage(full.select("id", F.unhex(F.sha2("t", 256)).alias("digest")), "exact-digests")
+    hashed = stage(full.select("id", "digest" if with_digest else digest), "exact-digests")
 
     groups = hashed.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     groups = stage(groups.where("group_size > 1"), "exact-groups")
     resolved = hashed.join(groups, "digest", "left").select(
         "id",
         F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), *carried,
     )
     alone = marks.join(F.broadcast(suspects) if few else suspects, ["len", "head"], "left_anti").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), *carried
     )
     return alone.unionByName(resolved).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
+        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        *(F.lower(F.hex(c)).alias("text_sha256") for c in carried),
     )
 
 

@@ -40,11 +40,7 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, which document of equal text stays, and the text's digest."""
-    docs = _documents(spark, source_dir)
-    digests = docs.select("doc_id", F.sha2(exact_dedup.normalised("text"), 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id").select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
-    )
+    return exact_dedup.exact_duplicates(_documents(spark, source_dir), with_digest=True)
 
 
 def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:

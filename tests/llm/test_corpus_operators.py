@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backstop.llm import decontamination, exact_dedup, license_scan, packing, quality, secret_scan, token_counts, web_archive
+from backstop.llm import queries as corpus
 
 # Made-up texts with the odd cases every operator must take.
 ODD = [None, "", " ", "\n\t \r\n", "é", "x", "word " * 5000, "a" * 20000, "same text", "same  text", "same\ttext", "Ünï çödé 漢字"]
@@ -34,6 +35,14 @@ def test_exact_duplicates(spark):
     assert sorted(r.doc_id for r in kept) == sorted(min(g) for g in groups.values())
 
 
+def test_exact_duplicates_give_one_row_per_document(spark, tmp_path):
+    rows = [(1, "a b"), (1, "other"), (None, "a  b"), (None, "alone"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus.exact_duplicates(spark, str(tmp_path)).collect()
+    expected = [(i, hashlib.sha256((t or "").replace("  ", " ").encode()).hexdigest()) for i, t in rows]
+    assert sorted((str(r.doc_id), r.text_sha256) for r in found) == sorted((str(i), d) for i, d in expected)
+
+
 def best_split(word, scores, unknown):
     best = [(0.0, 0)]
     for end in range(1, len(word) + 1):
