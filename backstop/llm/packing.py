@@ -37,7 +37,7 @@ MARKS = ".,;:!?*#$%&|"
 FIRST_COMBINING = "\u0300"
 
 
-def _byte_names() -> dict[str, int]:
+def byte_names() -> dict[str, int]:
     """The characters by which vocabulary files of byte-level tokenizers name
     the 256 bytes: printable ones stand for themselves, the others follow 255."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -55,7 +55,7 @@ class LetterWords:
     def __init__(self, model: dict):
         import tiktoken
 
-        suffix, names = model["end_of_word_suffix"], _byte_names()
+        suffix, names = model["end_of_word_suffix"], byte_names()
         ranks, self.ends = {}, np.zeros(max(model["vocab"].values()) + 1, bool)
         for token, i in model["vocab"].items():
             bare = token.removesuffix(suffix)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backstop.llm import decontamination, exact_dedup, license_scan, near_dedup, packing, quality, repeated_spans, secret_scan, web_archive
+from backstop.llm import (
+    decontamination, exact_dedup, license_scan, merkle_manifest, near_dedup, packing, quality, repeated_spans, secret_scan, simhash,
+    token_alignment, web_archive,
+)
 from backstop.llm import token_counts as tokens
 from backstop.llm.staging import stage
 
@@ -95,3 +98,35 @@ def licenses(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
     )
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's leaf and proof under one root for the whole table, split by language.
+
+    To show what the proofs catch, one document in seven is checked with a
+    ``n_chars`` that is off by one.
+    """
+    docs = _documents(spark, source_dir)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    n_chars = F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    digest = lambda n: merkle_manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text"))
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(changed, digest(n_chars)).alias("found"))
+    manifest = merkle_manifest.build_manifest(stage(leaves, "manifest-digests"), "lang", "doc_id", "leaf")
+    proofs = merkle_manifest.row_proofs(manifest)
+    checked = merkle_manifest.folded(F.coalesce("row.found", "row.leaf"), F.col("steps"))
+    return proofs.select(
+        "row.doc_id", "row.leaf", "subroot", F.lit(manifest.root).alias("root"),
+        merkle_manifest.siblings_digest(F.col("steps")).alias("proof_sha256"), checked.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document and the component of those that differ in at most two bits."""
+    found = simhash.simhash_duplicates(_documents(spark, source_dir), words=3, radius=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_alignment_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    found = token_alignment.align_tokens(_documents(spark, source_dir), *token_alignment.default_tokenizers(), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
