@@ -27,42 +27,36 @@ def guarantor_links(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("hub") != F.col("node")
     )
     edges = star.select(F.col("hub").alias("src"), F.col("node").alias("dst")).distinct()
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return nodes, both
+    return nodes, edges
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """``node, label``: label is the smallest node of the node's component.
 
-    Min-label propagation along edges followed by pointer jumping (a node
-    adopts its label's label), which halves path lengths each round, so the
-    number of rounds grows with the log of the component diameter.
+    ``edges`` has one row ``src, dst`` per link, in either direction or both.
+    Each round hangs every node below its smallest neighbour, then below that
+    one's, until all components are stars around their smallest node.  A round
+    only looks up one value per node, and never gathers a node's neighbours, so
+    a node with very many of them is joined like any table with a hot key:
+    broadcast while the values are few, split by adaptive execution beyond.
     """
-    labels = nodes.select("node", F.col("node").alias("label"))
-    labels = cut_lineage(labels)
+    ends = edges.where(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low"))
+    ends = cut_lineage(ends.distinct())
+    lowest = lambda e: e.groupBy(F.col("node").alias("of")).agg(F.min("low").alias("lowest"))
     for _ in range(max_iterations):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        spread = (
-            labels.select("node", F.col("label").alias("offer"))
-            .unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("offer").alias("label"))
-        )
-        jumped = (
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        own = ends.join(lowest(ends), F.col("node") == F.col("of"))
+        first = F.col("low") == F.col("lowest")
+        own = own.select(F.when(first, F.col("node")).otherwise(F.col("low")).alias("node"), F.col("lowest").alias("low"), (~first).alias("moved"))
+        own = own.groupBy("node", "low").agg(F.max("moved").alias("moved"))
+        lower = own.join(lowest(own), F.col("low") == F.col("of"), "left")
+        lower = lower.select("node", F.coalesce("lowest", "low").alias("low"), (F.col("moved") | F.col("lowest").isNotNull()).alias("moved"))
+        found = cut_lineage(lower.groupBy("node", "low").agg(F.max("moved").alias("moved")))
+        ends = found.select("node", "low")
+        if found.where("moved").isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
-    return labels
+    return nodes.select("node").join(ends, "node", "left").select("node", F.coalesce("low", "node").alias("label"))
 
 
 def guarantor_clusters(ledger: DataFrame) -> DataFrame:
