@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backstop.config import DEFAULT_MONTHS_BACK, DEFAULT_REPORT_DATE, DEFAULT_STATUS, DEFAULT_TARGET_CURRENCY, SQL_RULES
-from backstop.functions.dates import previous_month_end
-from backstop.operators import allocation, analytics, approx, enrich, graph, history, models, pivot, quality, selection
+from backstop.functions.dates import previous_month_end, resolve_report_date
+from backstop.operators import allocation, analytics, approx, enrich, exposure_changes, graph, history, models, pivot, quality, selection
 from backstop.plans import current_state, report, runs
+from backstop.plans.many_reports import ReportView, view_allocations
 from backstop.session import new_run_dir
 from backstop.sources import files
 from backstop.sources.tables import LEDGER, Sources, bind_schema, table_path
@@ -259,6 +260,50 @@ def rate_asof_conversion(spark: SparkSession, source_dir: str, report_date: str
     return analytics.rate_asof_conversion(_stages(spark, source_dir, report_date).registered, s.rates, last_day=last_day)
 
 
+# --- what moves an exposure ---------------------------------------------------
+
+
+def guarantor_limit_breaches(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Guarantors above the limit approved for them in a country on the report date."""
+    limits = _src(spark, source_dir).limits
+    return exposure_changes.limit_breaches(_stages(spark, source_dir, report_date).allocations, limits, report_date)
+
+
+def report_restatement(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE, known_until: str = "2025-05-31"
+) -> DataFrame:
+    """Rows of the report for D that differ once the loads up to ``known_until`` are in.
+
+    Both states of knowledge come from one pass over the ledger and leave out
+    transactions that began after D.
+    """
+    s = _src(spark, source_dir)
+    views = [
+        ReportView.on(report_date, name, loaded_until=until, initiated_until=report_date)
+        for name, until in (("filed", report_date), ("restated", resolve_report_date(known_until)))
+    ]
+    return exposure_changes.restated_rows(view_allocations(s.ledger, s.registry, s.rates, views), report_date)
+
+
+def exposure_change_drivers(
+    spark: SparkSession, source_dir: str, date_before: str = "2025-01-31", report_date: str = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """What changed each exposure between two report dates: the look-back window,
+    the registry or the exchange rates, taken over from the later date in this order."""
+    s = _src(spark, source_dir)
+    a, b = resolve_report_date(date_before), resolve_report_date(report_date)
+    views = [ReportView("before", a, a, a), ReportView("window", b, a, a), ReportView("registry", b, b, a), ReportView("now", b, b, b)]
+    return exposure_changes.change_drivers(view_allocations(s.ledger, s.registry, s.rates, views), *(v.name for v in views))
+
+
+def exposure_currency_risk(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE, level: float = 0.99
+) -> DataFrame:
+    """What each exposure would gain if the rate changes of any past day came again."""
+    changes = history.rate_daily_change(_src(spark, source_dir).rates).where(F.col("partition_date") <= F.lit(report_date))
+    return exposure_changes.currency_risk(_stages(spark, source_dir, report_date).allocations, changes, level)
+
+
 # --- quality and history -------------------------------------------------------
 
 

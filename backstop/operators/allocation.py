@@ -7,7 +7,9 @@ Rejected, null and empty lists give no rows (``explode``, not ``explode_outer``)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backstop.functions.guarantors import lenient_guarantors, strict_guarantors
@@ -36,7 +38,9 @@ def parse_lenient(ledger: DataFrame, share_scale: int | None = 2) -> DataFrame:
     )
 
 
-def _explode(converted: DataFrame, entries, share_field: str, share_scale: int | None) -> DataFrame:
+def allocate_entries(converted: DataFrame, entries: Column, share_field: str, share_scale: int | None = None,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """Allocations by parsed ``entries``; ``keep`` names further columns to carry along."""
     exploded = converted.select(
         "transaction_id",
         "country",
@@ -44,6 +48,7 @@ def _explode(converted: DataFrame, entries, share_field: str, share_scale: int |
         "txn_type",
         "partition_date",
         "initiation_date",
+        *keep,
         F.col("amount").alias("_converted"),
         F.explode(entries).alias("_e"),
     )
@@ -62,6 +67,7 @@ def _explode(converted: DataFrame, entries, share_field: str, share_scale: int |
         (F.col("_converted").cast("double") * share_d).alias("amount"),
         "initiation_date",
         F.col("_converted").alias("converted_amount"),
+        *keep,
     )
 
 
@@ -69,9 +75,9 @@ def allocate(converted: DataFrame, json_mode: str = "strict", share_scale: int |
     """Allocations of converted transactions, keeping ``initiation_date`` and
     the converted transaction amount for downstream views."""
     if json_mode == "strict":
-        return _explode(converted, strict_guarantors("guarantors"), "percentage", share_scale)
+        return allocate_entries(converted, strict_guarantors("guarantors"), "percentage", share_scale)
     if json_mode == "lenient":
-        return _explode(converted, lenient_guarantors("guarantors", share_scale), "share", None)
+        return allocate_entries(converted, lenient_guarantors("guarantors", share_scale), "share", None)
     raise ValueError(f"unknown json_mode {json_mode!r}")
 
 

@@ -37,19 +37,21 @@ def _measures(cls: Column, amount: Column) -> list[Column]:
     return out
 
 
-def class_pivot(allocations: DataFrame, report_date: str, fold_case: bool = True) -> DataFrame:
+def class_pivot(allocations: DataFrame, report_date: str | Column, fold_case: bool = True) -> DataFrame:
     """Sum and mean per class of the allocations of each (guarantor, country).
 
     Allocations of any other class still create their group, with zeros.
-    ``partition_date`` is D, not the input's.
+    ``partition_date`` is D, not the input's.  For the reports of several dates
+    in one, ``report_date`` is the column that holds each allocation's date.
     """
-    d = resolve_report_date(report_date)
+    several = isinstance(report_date, Column)
+    groups = [F.col("guarantor_name"), F.col("country"), *([report_date.alias("_date")] if several else [])]
     cls = class_label(F.col("txn_type"), fold_case)
-    agg = allocations.groupBy("guarantor_name", "country").agg(*_measures(cls, F.col("amount")))
+    agg = allocations.groupBy(*groups).agg(*_measures(cls, F.col("amount")))
     return agg.select(
         "guarantor_name",
         "country",
-        F.lit(d).alias("partition_date"),
+        (F.col("_date") if several else F.lit(resolve_report_date(report_date))).alias("partition_date"),
         *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in MEASURES],
     )
 

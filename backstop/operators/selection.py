@@ -57,11 +57,15 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def load_order() -> list[Column]:
+    """The order in which a transaction's loads are preferred, best first."""
+    return [F.col("partition_date").desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in LEDGER_TIE_BREAK)]
+
+
 def latest_load_per_transaction(ledger: DataFrame) -> DataFrame:
     """One row per transaction_id: the newest partition_date wins, then the
     smallest of the other columns in ``LEDGER_TIE_BREAK`` order, nulls last."""
-    order = [F.col("partition_date").desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in LEDGER_TIE_BREAK)]
-    newest = F.row_number().over(Window.partitionBy("transaction_id").orderBy(*order))
+    newest = F.row_number().over(Window.partitionBy("transaction_id").orderBy(*load_order()))
     return ledger.select(*LEDGER_COLUMNS, newest.alias("_load")).where(F.col("_load") == 1).select(*LEDGER_COLUMNS)
 
 

@@ -71,9 +71,20 @@ REPORT = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in MEASURES]
 )
 
+LIMITS = T.StructType(
+    [
+        T.StructField("guarantor_name", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("limit_eur", T.DecimalType(17, 2)),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+    ]
+)
+
 SCHEMAS = {
     "txn_ledger": LEDGER,
     "receiver_registry": REGISTRY,
     "fx_rates": RATES,
     "txn_feed": FEED,
+    "guarantor_limits": LIMITS,
 }

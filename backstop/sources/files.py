@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from backstop.functions.dates import is_iso_date, resolve_report_date
 from backstop.schemas import LEDGER, LEDGER_COLUMNS, REPORT
+from backstop.session import new_run_dir
 
 
 def write_report(report: DataFrame, path: str, mode: str = "append", dates: Sequence[str] = ()) -> None:
@@ -17,36 +18,32 @@ def write_report(report: DataFrame, path: str, mode: str = "append", dates: Sequ
 
     ``mode="append"`` adds the rows (a rerun for the same date appends again);
     ``mode="replace_dates"`` replaces the partitions of the dates present in
-    ``report`` and of ``dates``, and leaves every other date untouched.  A date
-    of ``dates`` without rows gets a partition with one row of nulls, which
-    takes the place of its earlier rows and which ``read_report`` leaves out.
+    ``report`` and of ``dates``, and leaves every other date untouched.  The
+    partition of a date of ``dates`` without rows is left with an empty file.
     """
     if mode == "append":
         report.write.partitionBy("partition_date").mode("append").parquet(path)
     elif mode == "replace_dates":
-        seen = Observation()
-        rows = [F.count(F.when(F.col("partition_date") == d, 1)).alias(d) for d in dates]
-        _replace(report.observe(seen, *rows) if rows else report, path)
-        empty = [(d,) for d in dates if not seen.get[d]]
-        if empty:
-            marks = report.sparkSession.createDataFrame(empty, "partition_date string")
-            _replace(marks.select(*[F.col(f.name) if f.name == "partition_date" else F.lit(None).cast(f.dataType).alias(f.name)
-                                    for f in report.schema]), path)
+        # Written once before, so the report is not computed again to see which dates have rows.
+        spark = report.sparkSession
+        rows_dir = new_run_dir(spark, "report_rows")
+        report.write.parquet(rows_dir)
+        rows = spark.read.schema(report.schema).parquet(rows_dir)
+        present = {r.partition_date for r in rows.select("partition_date").distinct().collect()}
+        rows.write.partitionBy("partition_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        for d in sorted(set(dates) - present):
+            rows.where(F.lit(False)).drop("partition_date").coalesce(1).write.mode("overwrite").parquet(f"{path}/partition_date={d}")
     else:
         raise ValueError(f"unknown mode {mode!r}")
 
 
-def _replace(rows: DataFrame, path: str) -> None:
-    rows.write.partitionBy("partition_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
 def read_report(spark: SparkSession, path: str, report_date: str | None = None) -> DataFrame:
     """Read a report folder back with ``partition_date`` as ISO text.
 
     The declared schema stops Spark from inferring the partition column as a
     date, and a date filter prunes the other partitions at listing time.
     """
-    df = spark.read.schema(REPORT).parquet(path).where(F.col("class_a_sum").isNotNull())
+    df = spark.read.schema(REPORT).parquet(path)
     if report_date is not None:
         df = df.where(F.col("partition_date") == F.lit(resolve_report_date(report_date)))
     return df.select(*REPORT.fieldNames())

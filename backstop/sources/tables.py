@@ -115,6 +115,10 @@ class Sources:
     def rates(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "fx_rates")
 
+    @cached_property
+    def limits(self) -> DataFrame:
+        return read_table(self.spark, self.source_dir, "guarantor_limits")
+
     @cached_property
     def feed(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "txn_feed")

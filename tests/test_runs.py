@@ -117,3 +117,18 @@ def test_feed_merge_is_idempotent(spark, small_dir, scratch):
     assert current_state.read_state(spark, path).where(F.col("source") == "feed").count() == (
         accepted.select("transaction_id").distinct().count()
     )
+
+
+def test_emptied_date_has_no_rows_for_any_reader(spark, small_dir, scratch):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+
+    s, target, d = Sources(spark, small_dir), os.path.join(scratch, "g"), "2025-02-25"
+    for day in (d, "2025-01-31"):
+        runs.run_report(s.ledger, s.registry, s.rates, target, day)
+    runs.run_report(s.ledger.where("false"), s.registry, s.rates, target, d, mode="replace_dates")
+    plain = spark.read.parquet(target)
+    assert plain.where(F.col("partition_date") == d).count() == 0 and plain.count() > 0
+    # A model can still be sent to its tasks in a session that replaced a date.
+    rows = spark.createDataFrame([(0.0, Vectors.dense(0.0)), (1.0, Vectors.dense(1.0))], ["label", "features"])
+    assert LogisticRegression(maxIter=1).fit(rows).transform(rows).count() == 2
