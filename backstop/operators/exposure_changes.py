@@ -125,8 +125,8 @@ def currency_risk(allocations: DataFrame, changes: DataFrame, level: float = 0.9
     """
     days = changes.select("partition_date").distinct().agg(F.array_sort(F.collect_list("partition_date"))).scalar()
     on_day = F.map_from_entries(F.collect_list(F.struct("partition_date", "change_pct")))
-    by_currency = changes.where(F.col("change_pct").isNotNull()).groupBy("from_currency").agg(on_day.alias("on_day"))
-    factors = F.transform(days, lambda day: F.coalesce(F.try_element_at("on_day", day), F.lit(0.0)) / 100)
+    by_currency = changes.where(F.col("change_pct").isNotNull()).groupBy("from_currency").agg(on_day.alias("on_day")).withColumn("days", days)
+    factors = F.transform("days", lambda day: F.coalesce(F.try_element_at("on_day", day), F.lit(0.0)) / 100)
     factors = by_currency.select("from_currency", factors.alias("factors"))
     moves = factors.agg(F.map_from_entries(F.collect_list(F.struct("from_currency", "factors")))).scalar()
 
