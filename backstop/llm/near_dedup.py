@@ -8,16 +8,15 @@ so each set keeps its rarest.  Sets with a kept shingle in common form a group.
 No link is lost, and a passage that many documents share ties none of them
 unless it makes up most of their text.
 
-Joining within groups.  Each group keeps a token-group matrix: which of the
-sets joined so far hold which shingle.  Counting a query's shingles in it bounds
-the overlap with every set's union; only those that can reach the threshold are
-opened and compared.  Members found linked form one union, so a large group of
-near copies costs about one comparison per member.
+Joining within groups.  The sets of a group are put in an order in which similar
+ones stand together, and taken in parts of ``PART_SETS``.  Each part's token
+union bounds what a set can share with any of its members; only sets for which
+that reaches the threshold open the part, and are compared with all of it by one
+product of token matrices.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +31,9 @@ from backstop.operators.graph import connected_components
 
 # Sets compared in one task; a larger group is worked in blocks of this size.
 BLOCK_SETS = 2000
+# Sets whose token union is kept together.
+PART_SETS = 64
+_COMPARED = 256
 
 _ODD = [np.uint64(x) for x in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63, 0xFF51AFD7ED558CCD)]
 
@@ -77,58 +79,74 @@ def least_common(n: int, percent: int) -> int:
     return min(shared, _votes(shared, percent))
 
 
-def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
-
-
 def joined_sets(sets: list[np.ndarray], percent: int, labels: list[int] | None = None) -> list[int]:
     """For each set the index of the first set of its component.
 
-    ``labels`` names components known already: sets of equal label are joined
-    without a comparison.
+    ``labels`` names components known already: sets of equal label are joined.
     """
-    top = list(range(len(sets)))
+    top = np.arange(len(sets))
 
-    def find(i: int) -> int:
-        while top[i] != i:
-            top[i] = top[top[i]]
-            i = top[i]
-        return i
+    def join(a: int, b: int) -> None:
+        a, b = top[a], top[b]
+        if a != b:
+            top[top == max(a, b)] = min(a, b)
 
     known: dict[int, int] = {}
     for i, label in enumerate(labels or ()):
-        top[find(i)] = find(known.setdefault(label, i))
-    matrix: dict[int, list[int]] = {}  # shingle -> unions that hold it
-    members: dict[int, list[int]] = {}  # union -> its sets, by the set that opened it
-    for i in sorted(range(len(sets)), key=lambda i: len(sets[i])):
-        query = sets[i].tolist()
-        overlap = Counter(g for x in query for g in matrix.get(x, ()))
-        home = None
-        for g, n in overlap.most_common():
-            if 100 * n < percent * len(query):
-                break
-            if find(g) == find(i) or any(linked(sets[i], sets[j], percent) for j in reversed(members[g])):
-                a, b = find(g), find(i)
-                top[max(a, b)] = min(a, b)
-                home = g if home is None else home
-        if home is None:
-            home = i
-            members[i] = []
-        members[home].append(i)
-        for x in query:
-            unions = matrix.setdefault(x, [])
-            if home not in unions:
-                unions.append(home)
-    return [find(i) for i in range(len(sets))]
+        join(i, known.setdefault(label, i))
+
+    # Shingles that two sets have, as columns of a matrix with a row for each set.
+    sizes = np.array([len(s) for s in sets])
+    if len(sets) < 2:
+        return top.tolist()
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    shared = (times > 1)[column]
+    first = [int(c[k].min()) if (k := shared[a:b]).any() else len(times) for a, b in zip(ends, ends[1:]) for c in (column[a:b],)]
+    order = np.argsort(first, kind="stable")
+    columns = [column[ends[i] : ends[i + 1]][shared[ends[i] : ends[i + 1]]] for i in order]
+    sizes = sizes[order]
+    row = np.repeat(np.arange(len(sets)), [len(c) for c in columns])
+    column = np.concatenate(columns)
+
+    place = np.full(len(times), -1)
+    for at in range(0, len(sets), PART_SETS):
+        members = slice(at, min(at + PART_SETS, len(sets)))
+        start = np.searchsorted(row, at)
+        union = np.unique(column[start : np.searchsorted(row, members.stop)])
+        place[union] = np.arange(len(union))
+        held = place[column[start:]]
+        inside = held >= 0
+        rows, held = row[start:][inside], held[inside]
+        place[union] = -1
+        most = np.bincount(rows, minlength=len(sets))
+        opening = np.flatnonzero((100 * most >= percent * sizes) & (most > 0))
+        tokens = np.zeros((members.stop - at, len(union)), np.float32)
+        own = rows < members.stop
+        tokens[rows[own] - at, held[own]] = 1
+        for k in range(0, len(opening), _COMPARED):
+            queries = opening[k : k + _COMPARED]
+            matrix = np.zeros((len(queries), len(union)), np.float32)
+            which = np.searchsorted(queries, rows)
+            which[which == len(queries)] = 0
+            asked = queries[which] == rows
+            matrix[which[asked], held[asked]] = 1
+            both = (matrix @ tokens.T).astype(np.int64)
+            i, j = np.nonzero((100 * both >= percent * (sizes[queries, None] + sizes[None, members] - both)) & (both > 0))
+            # One link from a set to each component it meets is enough.
+            a, b = order[queries[i]], order[j + at]
+            _, once = np.unique(a * len(sets) + top[b], return_index=True)
+            for x, y in zip(a[once].tolist(), b[once].tolist()):
+                join(x, y)
+    return top.tolist()
 
 
 def _measured(docs: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
-    """``id, n_shingles, needed, node, keys``: how many posted shingles a partner
+    """``id, digest, n_shingles, needed, node, keys``: how many posted shingles a partner
     has in common at least, a number for the set, and the shingles it posts where
     the task meets the set for the first time."""
     schema = T.StructType([
-        T.StructField("id", docs.schema["id"].dataType), T.StructField("n_shingles", T.LongType()),
+        T.StructField("id", docs.schema["id"].dataType), T.StructField("digest", T.LongType()), T.StructField("n_shingles", T.LongType()),
         T.StructField("needed", T.LongType()), T.StructField("node", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType())),
     ])
 
@@ -143,7 +161,7 @@ def _measured(docs: DataFrame, text_col: str, words: int, percent: int) -> DataF
                 keys.append(None if node is None or node in seen else s[: posted(len(s), percent)].view(np.int64))
                 seen.add(node)
             yield pa.RecordBatch.from_arrays(
-                [column(batch, "id"), pa.array(sizes, pa.int64()),
+                [column(batch, "id"), column(batch, "digest"), pa.array(sizes, pa.int64()),
                  pa.array([least_common(n, percent) for n in sizes], pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 names=schema.names,
             )
@@ -220,11 +238,19 @@ def _same_key(keys: DataFrame) -> DataFrame:
     found = stage(ordered.mapInArrow(tie, schema), "near-ties")
     ends = found.where("key is not null")
     across = ends.join(ends.groupBy("key").agg(F.min("src").alias("hub")), "key").select("src", F.col("hub").alias("dst"))
-    return found.where("key is null").select("src", "dst").unionByName(across).where("src != dst").distinct()
+    ties = found.where("key is null").select("src", "dst").unionByName(across).where("src != dst")
+    # A node ties all its partners together, so it needs a link to one of them only.
+    partners = stage(ties.groupBy("src").agg(F.array_sort(F.collect_set("dst")).alias("all")), "near-partners")
+    between = partners.where("size(all) > 1").select(F.explode(F.slice("all", F.lit(2), F.size("all"))).alias("src"), F.col("all")[0].alias("dst"))
+    return partners.select("src", F.col("all")[0].alias("dst")).unionByName(between.distinct())
 
 
 def _join_groups(members: DataFrame, by: list[str], words: int, percent: int) -> DataFrame:
-    """``node, root`` for members ``(*by, node, label, text)`` compared within each group."""
+    """``node, root`` for members ``(*by, node, label, text)`` compared within each group.
+
+    Comparing takes long for few bytes, so the groups are dealt to a set number
+    of tasks, which adaptive execution leaves as they are.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_pylist()
@@ -232,7 +258,8 @@ def _join_groups(members: DataFrame, by: list[str], words: int, percent: int) ->
         roots = joined_sets(list(shingle_sets(texts, words)), percent, table.column("label").to_pylist())
         return pa.table({"node": pa.array(nodes, pa.int64()), "root": pa.array([nodes[r] for r in roots], pa.int64())})
 
-    return members.groupBy(*by).applyInArrow(compare, "node long, root long")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return members.repartition(tasks, *by).groupBy(*by).applyInArrow(compare, "node long, root long")
 
 
 def _large_groups(members: DataFrame, words: int, percent: int, block_sets: int) -> DataFrame:
@@ -248,9 +275,7 @@ def _large_groups(members: DataFrame, words: int, percent: int, block_sets: int)
 
     def labelled(edges: DataFrame) -> DataFrame:
         nodes = members.select("node")
-        both = edges.where("node != root").select(F.col("node").alias("src"), F.col("root").alias("dst"))
-        both = both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        return stage(connected_components(nodes, both), "near-labels")
+        return stage(connected_components(nodes, edges.select(F.col("node").alias("src"), F.col("root").alias("dst"))), "near-labels")
 
     inner = stage(_join_groups(members.withColumn("label", F.col("node")), ["group", "block"], words, percent), "near-inner")
     heads = members.join(inner.select(F.col("root").alias("node")).distinct(), "node", "left_semi")
@@ -282,19 +307,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     smallest unless its component has no other.  Rows repeated with one id are
     kept; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
     measured = stage(_measured(texts, "text", words, percent), "near-measured")
     keys = measured.where("keys is not null").select(F.explode("keys").alias("key"), "node")
     needed = measured.where("keys is not null").select("node", "needed").distinct()
     ties = stage(_same_key(_telling(keys, needed)), "near-edges")
-    both = ties.unionByName(ties.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    sets = measured.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
-    groups = connected_components(both.select(F.col("src").alias("node")).distinct(), both).withColumnRenamed("label", "group")
+    sets = measured.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.min("digest").alias("digest"))
+    tied = ties.select(F.col("src").alias("node")).unionByName(ties.select(F.col("dst").alias("node"))).distinct()
+    groups = connected_components(tied, ties).withColumnRenamed("label", "group")
     group_sets = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_sets"))
-    picked = stage(groups.join(group_sets, "group").join(sets, "node").select("id", "node", "group", "group_sets"), "near-groups")
+    picked = stage(groups.join(group_sets, "group").join(sets, "node").select("digest", "node", "group", "group_sets"), "near-groups")
 
     few = picked.count() <= BROADCAST_IDS
-    members = texts.join(F.broadcast(picked) if few else picked, "id").dropDuplicates(["node"])
+    members = texts.drop("id").join(F.broadcast(picked) if few else picked, "digest").dropDuplicates(["node"])
     small = members.where(F.col("group_sets") <= block_sets).withColumn("label", F.col("node"))
     labels = stage(_join_groups(small, ["group"], words, percent), "near-small").withColumnRenamed("root", "label")
     if not picked.where(F.col("group_sets") > block_sets).isEmpty():

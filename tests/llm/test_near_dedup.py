@@ -66,3 +66,13 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_null_and_repeated_ids_keep_their_own_texts(spark):
+    base = [f"w{i}" for i in range(60)]
+    copy, other = " ".join(["x", *base]), " ".join(f"v{i}" for i in range(60))
+    rows = [(None, " ".join(base)), (None, copy), (5, other), (5, " ".join([*base, "y"])), (7, other + " z")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found) == [
+        ("5", 58, 5), ("5", 59, 5), ("7", 59, 5), ("None", 58, 5), ("None", 59, 5)
+    ]
