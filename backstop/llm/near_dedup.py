@@ -127,10 +127,10 @@ def joined_sets(sets: list[np.ndarray], percent: int, labels: list[int] | None =
         for k in range(0, len(opening), _COMPARED):
             queries = opening[k : k + _COMPARED]
             matrix = np.zeros((len(queries), len(union)), np.float32)
-            which = np.searchsorted(queries, rows)
-            which[which == len(queries)] = 0
-            asked = queries[which] == rows
-            matrix[which[asked], held[asked]] = 1
+            those = slice(*np.searchsorted(rows, [queries[0], queries[-1] + 1]))
+            which = np.searchsorted(queries, rows[those])
+            asked = queries[which] == rows[those]
+            matrix[which[asked], held[those][asked]] = 1
             both = (matrix @ tokens.T).astype(np.int64)
             i, j = np.nonzero((100 * both >= percent * (sizes[queries, None] + sizes[None, members] - both)) & (both > 0))
             # One link from a set to each component it meets is enough.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backstop.session import new_run_dir
@@ -12,6 +12,8 @@ from backstop.session import new_run_dir
 
 # Longest list of ids shipped to every executor; a longer one is joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+# Documents handed to Python at once.
+TEXTS_PER_BATCH = 1000
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -27,6 +29,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession, rows: int = TEXTS_PER_BATCH) -> None:
+    """From now on hand at most ``rows`` rows at once to Python, so that a batch
+    of long documents fits beside the executor's heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """The column's texts as UTF-8 bytes; null counts as empty."""
     values = batch.column(batch.schema.get_field_index(column))
