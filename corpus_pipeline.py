@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backstop.llm import decontamination, exact_dedup, near_dedup, packing, quality
-from backstop.llm.staging import stage
+from backstop.llm.staging import bound_batches, stage
 
 GOOD_SCORE = 0.3
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose quality score reaches ``GOOD_SCORE``."""
+    bound_batches(spark)
     features = stage(quality.feature_table(docs), "quality-features")
     model = quality.fit_on(features, spark.read.parquet(f"{source_dir}/labels.parquet"))
     return quality.keep_scored(docs, model, GOOD_SCORE)
@@ -28,6 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group that shares 80 percent of its 5-word shingles."""
+    bound_batches(spark)
     return near_dedup.drop_near_duplicates(docs, words=5, percent=80)
 
 
