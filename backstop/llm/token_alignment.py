@@ -1,10 +1,11 @@
 """Align the tokens of two tokenizers over the same texts.
 
-Both tokenizers encode the whole text first.  Where a token of each ends at the
-same byte and the next token of each opens with a space, the text is cut into
-windows of token ids, mostly of a word each.  How the tokens within a window
-overlap depends on its ids alone, so it is worked out once for each pair of id
-tuples and looked up from then on.
+Both tokenizers encode the whole text, stretch by stretch, and a stretch met
+before is not encoded again.  Where a token of each ends at the same byte and the
+next token of each opens with a space, as at the ends of all stretches, the text
+is cut into windows of token ids, mostly of a word each.  How the tokens within a
+window overlap depends on its ids alone, so it is worked out once for each pair
+of id tuples and looked up from then on.
 
 The links between overlapping tokens, counted over all documents, tell which
 tokens of one vocabulary stand for which of the other.
@@ -15,9 +16,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A stretch from a space that follows a character other than white space to the
 # next such space.  No token of either vocabulary reaches over its ends.
 STRETCH = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
-# Stretches and windows that a task remembers, up to this length.
-REMEMBERED = 200_000
+# Stretches and windows that a task remembers at least, up to this length.
+REMEMBERED = 100_000
 LONGEST = 64
 # Longest table of linked pairs shipped to every executor (16 bytes each); a
 # longer one is joined by a shuffle.
@@ -46,7 +47,7 @@ BROADCAST_PAIRS = 4_000_000
 ROWS = 500
 SUMS = ("n_links", "n_best", "count_sum")
 
-Window = tuple[str, int, list[int]]
+Window = tuple[str, int, tuple[int, ...]]
 
 
 def default_tokenizers() -> tuple[str, str]:
@@ -59,24 +60,26 @@ def _piece_bytes(piece: str) -> bytes:
     return bytes([int(piece[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", piece) else piece.replace("▁", " ").encode()
 
 
-def aligned(a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """For two ways to cut the same bytes, the pieces that overlap, and after
-    how many pieces of each both end at the same byte."""
-    links, shared = [], []
-    i = j = a_end = b_end = 0
-    while i < len(a_bytes) and j < len(b_bytes):
-        links.append((i, j))
-        if a_end + len(a_bytes[i]) <= b_end + len(b_bytes[j]):
-            a_end += len(a_bytes[i])
-            i += 1
-            if a_end == b_end + len(b_bytes[j]):
-                b_end = a_end
-                j += 1
-                shared.append((i, j))
-        else:
-            b_end += len(b_bytes[j])
-            j += 1
-    return links, shared
+class Recent:
+    """What was last worked out by key; between once and twice ``REMEMBERED`` values."""
+
+    def __init__(self, work: Callable[[list], list], length: Callable[[object], int]):
+        self.work, self.length = work, length
+        self.new: dict = {}
+        self.old: dict = {}
+
+    def find(self, keys: list) -> list:
+        found = list(map(self.new.get, keys))
+        if None in found:
+            missing = {key for key, value in zip(keys, found) if value is None}
+            known = {key: self.old[key] for key in missing if key in self.old}
+            unknown = [key for key in missing if key not in known]
+            known.update(zip(unknown, self.work(unknown)))
+            found = [known[key] if value is None else value for key, value in zip(keys, found)]
+            self.new.update((key, value) for key, value in known.items() if self.length(key) <= LONGEST)
+            if len(self.new) >= REMEMBERED:
+                self.old, self.new = self.new, {}
+        return found
 
 
 class TokenAligner:
@@ -91,53 +94,64 @@ class TokenAligner:
         self.bytes = ({i: token for token, i in ranks.items()}, dict(enumerate(map(_piece_bytes, map(self.pieces.id_to_piece, range(len(self.pieces)))))))
         self.sizes = [np.array([len(t.get(i, b"")) for i in range(max(t) + 1)]) for t in self.bytes]
         self.spaced = [np.array([t.get(i, b"")[:1] == b" " for i in range(max(t) + 1)]) for t in self.bytes]
-        self.stretches: dict[str, tuple[list[int], list[int]]] = {}
-        self.windows: dict[tuple[tuple[int, ...], tuple[int, ...]], Window] = {}
-
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """The ids of a text that opens with a space, in both vocabularies."""
-        ids: tuple[list[int], list[int]] = ([], [])
-        for stretch in STRETCH.findall(text):
-            found = self.stretches.get(stretch)
-            if found is None:
-                # The library writes the first space itself, but not before an empty text.
-                pieces = self.pieces.encode(stretch[1:], num_threads=1) or [self.pieces.piece_to_id("▁")]
-                found = self.byte_level.encode_ordinary(stretch), pieces
-                _remember(self.stretches, stretch, found, len(stretch))
-            ids[0].extend(found[0])
-            ids[1].extend(found[1])
-        return ids
-
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> Window:
-        links, shared = aligned([self.bytes[0][i] for i in a], [self.bytes[1][i] for i in b])
-        groups = [f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for (i, j), (k, m) in zip([(0, 0), *shared], shared)]
-        found = ";".join(groups), len(groups), [a[i] << 32 | b[j] for i, j in links]
-        _remember(self.windows, (a, b), found, len(a) + len(b))
-        return found
-
-    def align(self, text: str | None) -> tuple[int, int, list[Window]]:
-        """Tokens in both vocabularies and the windows they form; none where the
-        text is empty or a vocabulary cannot write it byte by byte."""
-        data = " " + (text or "")
-        ids = self.encode(data) if text else ([], [])
-        if any(b"".join(map(t.__getitem__, i)) != data.encode() for t, i in zip(self.bytes, ids)):
-            return 0, 0, []
+        self.token_sizes = [s.tolist() for s in self.sizes]
+        self.stretches = Recent(self._encode, len)
+        self.windows = Recent(lambda keys: [self._window(*k) for k in keys], lambda key: len(key[0]))
+
+    def _encode(self, stretches: list[str]) -> list[tuple]:
+        """Tokens in both vocabularies and windows of each stretch; nothing for
+        one that a vocabulary does not give back byte by byte."""
+        # The library writes the first space itself, but not before an empty text.
+        pieces = self.pieces.encode([s[1:] for s in stretches], num_threads=1)
+        tokens, keys = [], []
+        for stretch, b in zip(stretches, pieces):
+            ids = tuple(self.byte_level.encode_ordinary(stretch)), tuple(b) or (self.pieces.piece_to_id("▁"),)
+            data = stretch.encode()
+            whole = all(b"".join([t[i] for i in side]) == data for t, side in zip(self.bytes, ids))
+            tokens.append(ids if whole else None)
+            keys.append([] if not whole else self._cut(*ids) if " " in stretch[1:] else [ids])
+        windows = iter(self.windows.find(list(chain.from_iterable(keys))))
+        return [(len(ids[0]), len(ids[1]), list(islice(windows, len(k)))) if ids else () for ids, k in zip(tokens, keys)]
+
+    def _cut(self, *ids: tuple[int, ...]) -> list[tuple[tuple[int, ...], ...]]:
+        """The windows between shared ends before tokens that open with a space."""
         starts, marked = [], []
-        for i, sizes, spaced in zip(ids, self.sizes, self.spaced):
-            i = np.array(i)
+        for i, sizes, spaced in zip(map(np.array, ids), self.sizes, self.spaced):
             starts.append(np.cumsum(sizes[i]) - sizes[i])
             marked.append(starts[-1][spaced[i]])
         anchors = np.intersect1d(*marked, assume_unique=True)
         cuts = [[*np.searchsorted(s, anchors).tolist(), len(i)] for s, i in zip(starts, ids)]
-        keys = zip(*([tuple(i[m:n]) for m, n in zip(c, c[1:])] for i, c in zip(ids, cuts)))
-        return len(ids[0]), len(ids[1]), [self.windows.get(k) or self._window(*k) for k in keys]
+        return list(zip(*([i[m:n] for m, n in zip(c, c[1:])] for i, c in zip(ids, cuts))))
 
+    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> Window:
+        """How two ways to cut the same bytes overlap, and where both end at the same byte."""
+        a_sizes, b_sizes = self.token_sizes
+        links, groups = [], []
+        i = j = first_a = first_b = 0
+        a_end, b_end = a_sizes[a[0]], b_sizes[b[0]]
+        while True:
+            links.append(a[i] << 32 | b[j])
+            step_a, step_b = a_end <= b_end, b_end <= a_end
+            i, j = i + step_a, j + step_b
+            if step_a and step_b:
+                alone = i - first_a == 1 == j - first_b
+                groups.append(f"{a[first_a]}|{b[first_b]}" if alone else f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
+                first_a, first_b = i, j
+                if i == len(a):
+                    return ";".join(groups), len(groups), tuple(links)
+            if step_a:
+                a_end += a_sizes[a[i]]
+            if step_b:
+                b_end += b_sizes[b[j]]
 
-def _remember(known: dict, key: object, value: object, length: int) -> None:
-    if length <= LONGEST:
-        if len(known) >= REMEMBERED:
-            known.clear()
-        known[key] = value
+    def align(self, text: str | None) -> tuple[int, int, list[Window]]:
+        """Tokens in both vocabularies and the windows they form; none where the
+        text is empty or a vocabulary does not give every byte back."""
+        found = self.stretches.find(STRETCH.findall(" " + text)) if text else []
+        if not found or () in found:
+            return 0, 0, []
+        n_a, n_b, windows = zip(*found)
+        return sum(n_a), sum(n_b), list(chain.from_iterable(windows))
 
 
 @lru_cache(1)
