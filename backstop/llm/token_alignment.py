@@ -103,11 +103,11 @@ class TokenAligner:
         one that a vocabulary does not give back byte by byte."""
         # The library writes the first space itself, but not before an empty text.
         pieces = self.pieces.encode([s[1:] for s in stretches], num_threads=1)
-        tokens, keys = [], []
+        tokens, keys, piece_bytes = [], [], self.bytes[1].__getitem__
         for stretch, b in zip(stretches, pieces):
             ids = tuple(self.byte_level.encode_ordinary(stretch)), tuple(b) or (self.pieces.piece_to_id("▁"),)
-            data = stretch.encode()
-            whole = all(b"".join([t[i] for i in side]) == data for t, side in zip(self.bytes, ids))
+            # Byte-level tokens always give every byte back.
+            whole = b"".join(map(piece_bytes, ids[1])) == stretch.encode()
             tokens.append(ids if whole else None)
             keys.append([] if not whole else self._cut(*ids) if " " in stretch[1:] else [ids])
         windows = iter(self.windows.find(list(chain.from_iterable(keys))))
@@ -126,6 +126,8 @@ class TokenAligner:
     def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> Window:
         """How two ways to cut the same bytes overlap, and where both end at the same byte."""
         a_sizes, b_sizes = self.token_sizes
+        if len(a) == 1 == len(b):
+            return f"{a[0]}|{b[0]}", 1, (a[0] << 32 | b[0],)
         links, groups = [], []
         i = j = first_a = first_b = 0
         a_end, b_end = a_sizes[a[0]], b_sizes[b[0]]
