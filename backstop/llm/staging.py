@@ -54,6 +54,9 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
 
 def without(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
     """``docs`` without the rows whose id stands in ``dropped``; rows without an id stay."""
-    ids = stage(dropped.select(F.col(id_col).alias("dropped_id")).distinct(), "dropped")
+    name = "dropped_id"
+    while name in docs.columns:
+        name += "_"
+    ids = stage(dropped.select(F.col(id_col).alias(name)).distinct(), "dropped")
     few = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if few else ids, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    return docs.join(F.broadcast(ids) if few else ids, F.col(id_col) == F.col(name), "left_anti")

@@ -64,6 +64,11 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [1, 3, 4, 5]
 
 
+def test_other_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7), (2, "a b c", 8)], "doc_id long, text string, dropped_id int")
+    assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "a b c", 7)]
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
