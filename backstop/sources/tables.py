@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from backstop.functions.dates import is_iso_date
 from backstop.schemas import FEED, LEDGER, RATES, REGISTRY, SCHEMAS
 
 
@@ -30,7 +31,8 @@ def _fits(src: Column, src_type: T.DataType, dst_type: T.DataType, name: str) ->
     text_number = isinstance(src_type, T.StringType) and isinstance(dst_type, T.DecimalType)
     same = src.try_cast("decimal(38,18)") == cast if text_number else cast.try_cast(src_type) == src
     if isinstance(src_type, T.StringType) and not text_number:
-        same = F.lit(True)
+        # A cast to a date would cut off a time behind it.
+        same = is_iso_date(src) if isinstance(dst_type, T.DateType) else F.lit(True)
     return F.when(
         src.isNotNull() & (cast.isNull() | ~F.coalesce(same, F.lit(False))),
         F.raise_error(F.concat(F.lit(f"column {name} cannot take type {dst_type.simpleString()}: "), src.cast("string"))),

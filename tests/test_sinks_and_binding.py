@@ -52,3 +52,12 @@ def test_salted_join_keeps_every_row(spark):
     found = salted_join(fact, dim, ["k"], ["dk"], "left", [("hub",)])
     assert sorted(r.id for r in found.collect()) == list(range(1000))
     assert found.where("v = 1").count() == 666
+
+
+def test_text_with_a_time_is_no_date(spark):
+    schema = T.StructType([T.StructField("d", T.DateType())])
+    bound = lambda text: bind_schema(spark.createDataFrame([(text,)], "d string"), schema).collect()
+    assert str(bound("2025-01-01")[0].d) == "2025-01-01" and bound(None)[0].d is None
+    for text in ("2025-01-01 10:00:00", "2025-01-01T99", "2025-02-30"):
+        with pytest.raises(Exception, match="cannot take type date"):
+            bound(text)
