@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from backstop.config import DEFAULT_MONTHS_BACK, DEFAULT_REPORT_DATE, DEFAULT_STATUS, DEFAULT_TARGET_CURRENCY, SQL_RULES
 from backstop.functions.dates import previous_month_end, resolve_report_date
-from backstop.operators import allocation, analytics, approx, enrich, exposure_changes, graph, history, models, pivot, quality, selection
+from backstop.functions.guarantors import strict_guarantors
+from backstop.operators import (
+    allocation, analytics, approx, default_cascade, enrich, exposure_changes, graph, history, models, pivot, quality,
+    running_exposure, selection,
+)
 from backstop.plans import current_state, report, runs
 from backstop.plans.many_reports import ReportView, view_allocations
 from backstop.session import new_run_dir
@@ -304,6 +308,36 @@ def exposure_currency_risk(
     return exposure_changes.currency_risk(_stages(spark, source_dir, report_date).allocations, changes, level)
 
 
+def exposure_peaks(
+    spark: SparkSession, source_dir: str, first_day: str = "2024-12-01", last_day: str = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """The highest and mean daily exposure of each guarantor over a period.
+
+    Every open load counts, whatever its age; settlement notices say when a
+    transaction ended. Registry and rates are those of the last day.
+    """
+    s, last_day = _src(spark, source_dir), resolve_report_date(last_day)
+    open_ = selection.latest_load_per_transaction(selection.status_filter(s.ledger))
+    known = enrich.registered_receivers(open_, selection.current_registry(s.registry, last_day))
+    converted = enrich.convert_currency(known, selection.current_rates(s.rates, last_day))
+    dated = converted.join(running_exposure.first_closings(s.closings), "transaction_id", "left")
+    allocations = allocation.allocate_entries(dated, strict_guarantors("guarantors"), "percentage", keep=["closed_on"])
+    return running_exposure.exposure_peaks(allocations, resolve_report_date(first_day), last_day)
+
+
+def limit_overrun_transactions(spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Transactions that need another guarantor, as earlier ones had used up the limit of theirs."""
+    limits = _src(spark, source_dir).limits
+    return running_exposure.limit_overruns(_stages(spark, source_dir, report_date).allocations, limits, report_date)
+
+
+def guarantor_default_cascade(
+    spark: SparkSession, source_dir: str, report_date: str = DEFAULT_REPORT_DATE, first: str = "GRT-HUB-0001", growth: float = 0.2
+) -> DataFrame:
+    """Which guarantors fail one after another once ``first`` has failed."""
+    return default_cascade.default_cascade(_stages(spark, source_dir, report_date).allocations, first, growth)
+
+
 # --- quality and history -------------------------------------------------------
 
 

@@ -81,10 +81,19 @@ LIMITS = T.StructType(
     ]
 )
 
+CLOSINGS = T.StructType(
+    [
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("closed_on", T.DateType()),
+        T.StructField("partition_date", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "txn_ledger": LEDGER,
     "receiver_registry": REGISTRY,
     "fx_rates": RATES,
     "txn_feed": FEED,
     "guarantor_limits": LIMITS,
+    "txn_closings": CLOSINGS,
 }

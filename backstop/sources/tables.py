@@ -121,6 +121,10 @@ class Sources:
     def limits(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "guarantor_limits")
 
+    @cached_property
+    def closings(self) -> DataFrame:
+        return read_table(self.spark, self.source_dir, "txn_closings")
+
     @cached_property
     def feed(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "txn_feed")
