@@ -489,7 +489,7 @@ def feed_upsert_ledger(spark: SparkSession, source_dir: str, work: str | None =
     work = work or new_run_dir(spark, "current_state")
     s = _src(spark, source_dir)
     path = f"{work}/state"
-    current_state.create_state(selection.dedup_by_key(s.ledger), path)
+    current_state.create_state(selection.dedup_by_key(s.ledger), path, current_state.buckets_for(s.ledger.count()))
     current_state.merge_feed(spark, path, payload.accepted_messages(s.feed))
     return current_state.current_state_view(spark, path)
 

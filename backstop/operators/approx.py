@@ -34,20 +34,18 @@ def approx_allocation_quantiles(allocations: DataFrame, accuracy: int = 10_000)
     )
 
 
-def top_receivers(ledger: DataFrame, k: int = 20) -> DataFrame:
-    """The k receiver accounts with the most ledger rows.
+def top_receivers(ledger: DataFrame, k: int = 20, tracked: int = 8192) -> DataFrame:
+    """The k receiver accounts with the most ledger rows, from a sketch of fixed size.
 
-    Counts are exact (a partially aggregated group-by, so a hub account is
-    pre-counted on every executor); the final step keeps k rows per task, so
-    no task or the driver ever holds more than k candidates.  Exact counts
-    satisfy any approximate-count error bound.
+    Every task keeps counters for at most ``tracked`` accounts and only those
+    counters are merged, however many accounts there are. With N rows,
+    ``approx_rows`` is never below the true count and at most
+    ``3.5 * N / tracked`` above it; it is exact while all accounts fit.
     """
-    counts = (
-        ledger.where(F.col("receiver_name").isNotNull())
-        .groupBy("receiver_name")
-        .agg(F.count(F.lit(1)).alias("approx_rows"))
-    )
-    return counts.orderBy(F.col("approx_rows").desc(), F.col("receiver_name").asc()).limit(k)
+    named = ledger.where(F.col("receiver_name").isNotNull())
+    sketch = named.agg(F.call_function("approx_top_k", F.col("receiver_name"), F.lit(tracked), F.lit(tracked)).alias("top"))
+    found = sketch.select(F.inline("top")).select(F.col("item").alias("receiver_name"), F.col("count").alias("approx_rows"))
+    return found.orderBy(F.col("approx_rows").desc(), F.col("receiver_name").asc()).limit(k)
 
 
 def sampled_class_counts(open_candidates: DataFrame, dedup, fraction: float = 0.01, seed: int = 17) -> DataFrame:

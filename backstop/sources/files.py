@@ -62,13 +62,17 @@ def ingest_ledger_files(spark: SparkSession, source: str, target: str) -> dict[s
 
     Rows land in ``target`` partitioned by ``outcome`` ('good' or
     'quarantine') and ``partition_date``, appended to what the target already
-    holds, so each set of raw files is loaded once.  Returns the paths of the
-    good and the quarantine tables.
+    holds, so each set of raw files is loaded once.  Quarantined rows share one
+    partition and keep their date as sent in ``sent_date``: a folder name can't
+    tell an empty text from null.  Returns the paths of the good and the
+    quarantine tables.
     """
     raw = spark.read.schema(LEDGER).parquet(source)
     reason = ledger_row_reason()
     classified = raw.select(
-        *LEDGER_COLUMNS,
+        *(c for c in LEDGER_COLUMNS if c != "partition_date"),
+        F.when(reason.isNull(), F.col("partition_date")).alias("partition_date"),
+        F.when(reason.isNotNull(), F.col("partition_date")).alias("sent_date"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.lit("good")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
@@ -78,8 +82,7 @@ def ingest_ledger_files(spark: SparkSession, source: str, target: str) -> dict[s
 
 INGESTED = T.StructType(
     [f for f in LEDGER.fields if f.name != "partition_date"]
-    + [T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType()),
-       T.StructField("partition_date", T.StringType())]
+    + [T.StructField(c, T.StringType()) for c in ("sent_date", "reason", "outcome", "partition_date")]
 )
 
 
@@ -88,4 +91,4 @@ def read_ingested(spark: SparkSession, target: str, outcome: str = "good") -> Da
     df = spark.read.schema(INGESTED).parquet(target).where(F.col("outcome") == F.lit(outcome))
     if outcome == "good":
         return df.select(*LEDGER_COLUMNS)
-    return df.select(*LEDGER_COLUMNS, "reason")
+    return df.withColumn("partition_date", F.col("sent_date")).select(*LEDGER_COLUMNS, "reason")

@@ -57,6 +57,17 @@ def test_top_receivers_bounds(spark, data_root):
             assert name in got
 
 
+def test_top_receivers_with_more_accounts_than_counters(spark):
+    n = 60_000
+    name = F.when(F.col("id") % 5 == 0, "hub").when(F.col("id") % 17 == 0, "port").when(F.col("id") % 1000 == 1, F.lit(None)).otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, n, 1, 8).select(name.alias("receiver_name"))
+    exact = {r.receiver_name: r["count"] for r in rows.groupBy("receiver_name").count().where("count > 100").collect()}
+    found = approx.top_receivers(rows, 10, tracked=4096).collect()
+    assert [r.receiver_name for r in found][:2] == ["hub", "port"] and len(found) <= 10
+    assert all(exact.get(r.receiver_name, 1) <= r.approx_rows <= exact.get(r.receiver_name, 1) + 0.001 * n for r in found)
+    assert approx.top_receivers(rows.where("receiver_name is null")).count() == 0
+
+
 def test_sampled_counts_close_to_truth(spark, data_root):
     src = os.path.join(data_root, "sf0.01")
     p = 0.2

@@ -90,8 +90,9 @@ def test_jdbc_missing_column_fails(spark, small_dir, scratch):
 def test_ingest_quarantines_bad_rows(spark, scratch):
     from tests import rows as R
 
-    # Made-up rows: one good, one with null columns, one with a bad load date.
-    ledger = R.ledger(spark, [R.txn("T1"), R.txn("T2", sender=None, amount=None), R.txn("T3", partition="2025-02-30")])
+    # Made-up rows: one good, one with null columns, the others with bad load dates.
+    ledger = R.ledger(spark, [R.txn("T1"), R.txn("T2", sender=None, amount=None), R.txn("T3", partition="2025-02-30"),
+                              R.txn("T4", partition=""), R.txn("T5", partition=None)])
     src = os.path.join(scratch, "raw")
     ledger.write.parquet(src)
     target = os.path.join(scratch, "ingested")
@@ -99,7 +100,21 @@ def test_ingest_quarantines_bad_rows(spark, scratch):
     good = files.read_ingested(spark, target)
     bad = {r.transaction_id: r.reason for r in files.read_ingested(spark, target, "quarantine").collect()}
     assert [r.transaction_id for r in good.collect()] == ["T1"]
-    assert bad == {"T2": "sender_name,amount", "T3": "bad_partition_date"}
+    assert bad == {"T2": "sender_name,amount", "T3": "bad_partition_date", "T4": "bad_partition_date", "T5": "partition_date"}
+    # No value is changed on the way.
+    both = good.unionByName(files.read_ingested(spark, target, "quarantine").drop("reason"))
+    assert compare(both.collect(), ledger.collect()) is None
+
+
+def test_small_feed_rewrites_only_its_buckets(spark, small_dir, scratch):
+    s, path = Sources(spark, small_dir), os.path.join(scratch, "state")
+    current_state.create_state(jobs.selection.dedup_by_key(s.ledger), path, buckets=200)
+    written = lambda: {f for f in current_state.read_state(spark, path).inputFiles()}
+    before = written()
+    one = payload.accepted_messages(s.feed).limit(1)
+    current_state.merge_feed(spark, path, one)
+    assert len(written() - before) == 1 and len(before) > 100
+    assert current_state.buckets_for(10) == 64 and current_state.buckets_for(10**9) == 4000
 
 
 def test_feed_merge_is_idempotent(spark, small_dir, scratch):
