@@ -4,6 +4,7 @@ Strong patterns report a secret on their own.  Weak ones (a bare long key, a
 short access identifier, a user name) are everyday text most of the time: they
 are reported only when a complementary part of the same credential stands
 within the same scope, which an interval join over character positions decides.
+One of the two must be a secret: a user name beside an address gives nothing away.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def _positions(hits: DataFrame) -> DataFrame:
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """Weak parts with a part of another role starting at most ``scope``
-    characters away.  Starts are cut into blocks of ``scope``, so partners lie
+    characters away, one of the two a secret.  Starts are cut into blocks of ``scope``, so partners lie
     in the same or a neighbouring block and the join stays on equal keys."""
     role = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])[F.col("kind")]
     block = F.floor(F.col("start") / scope)
@@ -90,7 +91,8 @@ def _linked(parts: DataFrame, scope: int) -> DataFrame:
         "row", role.alias("other_role"), F.col("start").alias("other_start"),
         F.explode(F.array(block - 1, block, block + 1)).alias("block"),
     )
-    together = (F.col("role") != F.col("other_role")) & (F.abs(F.col("start") - F.col("other_start")) <= scope)
+    secret = (F.col("role") == "secret") | (F.col("other_role") == "secret")
+    together = secret & (F.col("role") != F.col("other_role")) & (F.abs(F.col("start") - F.col("other_start")) <= scope)
     return weak.alias("w").join(
         near.alias("n"), (F.col("w.row") == F.col("n.row")) & (F.col("w.block") == F.col("n.block")) & together, "left_semi"
     ).select("row", "kind", "start", "end")

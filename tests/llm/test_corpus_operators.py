@@ -167,6 +167,13 @@ def test_weak_secrets_need_a_partner(spark):
     assert {i: found[i] for i in range(4, len(texts)) if found[i]} == {4 + ODD.index("a" * 20000): [("hex", 0, 20000)]}
 
 
+def test_user_beside_an_address_is_no_credential(spark):
+    # Made-up users and credentials.
+    plain = "Written by user: bob, see https://example.org/page"
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secret_scan.secret_spans(frame(spark, [plain, plain + " password: hunter22"])).collect()}
+    assert found == {0: [], 1: ["weak_user", "endpoint", "assign"]}
+
+
 def test_licenses(spark):
     texts = ["x Licensed under CC BY-NC 4.0.", license_scan.TEMPLATES[0][1], "the MIT license, the mit License", *ODD]
     found = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
