@@ -72,12 +72,12 @@ def record_chunks(pages: DataFrame, id_col: str = "page_id", payload_col: str =
     new = F.col("original").isNull()
     rows = rows.withColumn("n_chunks", F.when(new, F.greatest(F.lit(1), F.ceil(F.col("payload_bytes") / chunk_bytes))).otherwise(1))
     stored = F.when(new, F.col("payload")).otherwise(F.lit(b""))
-    cut = F.transform(F.sequence(F.lit(0), (F.col("n_chunks") - 1).cast("int")),
-                      lambda i: F.substring(stored, i * chunk_bytes + 1, F.lit(chunk_bytes)))
+    # The chunk numbers are laid out first and each piece is cut on its own row.
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), (F.col("n_chunks") - 1).cast("int"))).alias("chunk_no"))
     return rows.select(
         F.col("key").cast("string").alias("record_key"), F.when(new, "response").otherwise("revisit").alias("record_type"),
-        F.col("original").cast("string").alias("refers_to"), "url", "payload_bytes", "payload_digest", "n_chunks",
-        F.posexplode(cut).alias("chunk_no", "data"),
+        F.col("original").cast("string").alias("refers_to"), "url", "payload_bytes", "payload_digest", "n_chunks", "chunk_no",
+        F.substring(stored, F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes)).alias("data"),
     )
 
 
