@@ -35,6 +35,8 @@ MIN_RUN = 13
 MIN_PART, MAX_SHIFT = 4, 16
 # Words that must be left in a window when opening words are read as names.
 MIN_WORDS = 3
+# Items with fewer words are everyday text: only a document that is nothing else matches.
+MIN_ITEM_WORDS = 5
 # Tokens of documents looked up at once, windows hashed at once in all their
 # readings, and cells compared at once.
 BLOCK_TOKENS, BLOCK_WINDOWS, BLOCK_CELLS = 1 << 17, 1 << 13, 1 << 20
@@ -228,6 +230,8 @@ class Passage:
         share = self.covered / len(self.item.tokens)
         if share < MIN_COVERED and self.run < MIN_RUN:
             return None
+        if len(self.item.tokens) < MIN_ITEM_WORDS and len(self.doc.tokens) != len(self.item.tokens):
+            return None
         # Rows of figures fit each other easily: there, different values must stay different.
         if self.kept < MIN_WORDS and len(set(self.slots.values())) < len(self.slots):
             return None
@@ -319,7 +323,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     ``covered`` is the share of the item's template found in one place, at least
     ``MIN_COVERED`` unless ``MIN_RUN`` words of it stand there in a row,
     ``first_byte`` where it starts (UTF-8 bytes from 0), ``verbatim`` whether all
-    slots kept the item's values.  Null and blank texts on either side match
+    slots kept the item's values.  Items of fewer than ``MIN_ITEM_WORDS`` words
+    match only documents that hold nothing else.  Null and blank texts on either side match
     nothing; a repeated document or item matches as often as it stands there.
     Other columns are ignored.
     """

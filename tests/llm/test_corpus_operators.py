@@ -113,6 +113,13 @@ def test_reparameterised_items_are_found(spark):
     assert decontamination.drop_matches(frame(spark, texts), benchmark).count() == len(texts) - 2
 
 
+def test_very_short_items_match_only_whole_documents(spark):
+    items = frame(spark, ["yes", "four words stand here"]).withColumnRenamed("doc_id", "item_id")
+    docs = frame(spark, ["oh yes it is", "yes", "well four words stand here", "four words stand here"])
+    found = sorted((r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, items).collect())
+    assert found == [(1, 0), (3, 1)]
+
+
 def test_edited_and_partial_items_are_found(spark):
     # Made-up words; the copies have words added, left out, or only a part of the item.
     words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
