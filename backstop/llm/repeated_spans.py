@@ -60,6 +60,19 @@ def _least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:n], x[width - size : width - size + n])
 
 
+def bucket_edges(n_buckets: int, seeds: bool) -> np.ndarray:
+    """The hashes at which buckets of about equal content begin, but for the first.
+
+    Hashes of runs are spread evenly.  Seeds are the least of several hashes, so
+    small values are more frequent: a value stays if all others of some window
+    around it are greater.
+    """
+    x = np.linspace(0, 1, 1 << 16)
+    others = SPAN_BYTES - SEED_BYTES if seeds else 0
+    share = np.cumsum((1 - x) ** others * (1 + others * x))
+    return (np.interp(np.arange(1, n_buckets) / n_buckets, share / share[-1], x) * 2.0**64).astype(np.uint64)
+
+
 def _side_table(folder: str, part: int, columns: list[str]) -> pa.Table | None:
     """What was written for ``part`` in a folder with one subfolder per part."""
     system, path = open_store(f"{folder}/part={part}")
@@ -128,15 +141,15 @@ class Part:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _exchange(parts: DataFrame, folder: str, n_parts: int, post: Callable[[Part, int], np.ndarray], earlier: bool, name: str) -> str:
+def _exchange(parts: DataFrame, folder: str, n_parts: int, post: Callable[[Part, int], np.ndarray], seeds: bool, name: str) -> str:
     """Each part posts distinct sorted hashes; returns the folder with one bit
-    for each: whether another part (``earlier``: one before it) posted it too."""
-    shift = np.uint64(64 - max(1, (n_parts - 1).bit_length()))
+    for each: whether another part posted it too (for runs, one before it)."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = bucket_edges(n_parts, seeds)
         for part in (p for b in batches for p in b.column(0).to_pylist()):
             values = post(Part(folder, part), part)
-            group, first = np.unique(values >> shift, return_index=True)
+            group, first = np.unique(np.searchsorted(edges, values, "right"), return_index=True)
             for g, a, b in zip(group.tolist(), first, [*first[1:], len(values)]):
                 yield pa.RecordBatch.from_pydict({"bucket": [g], "part": [part], "values": [packed(values[a:b])]})
 
@@ -148,7 +161,7 @@ def _exchange(parts: DataFrame, folder: str, n_parts: int, post: Callable[[Part,
         same = values[order][1:] == values[order][:-1]
         flags = np.zeros(len(values), bool)
         flags[order[1:][same]] = True
-        if not earlier:
+        if seeds:
             flags[order[:-1][same]] = True
         bits = [np.packbits(f).tobytes() for f in np.split(flags, np.cumsum([len(p) for p in posts])[:-1])]
         return pa.table({"part": table.column("part"), "bucket": table.column("bucket"), "bits": pa.array(bits, pa.binary()),
@@ -201,7 +214,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         # 48 bits do: a seed taken for shared by mistake only adds runs to compare.
         return part.seeds()[0] & ~np.uint64(0xFFFF)
 
-    shared_seeds = _exchange(parts, folder, n_parts, post_seeds, False, "spans-seeds")
+    shared_seeds = _exchange(parts, folder, n_parts, post_seeds, True, "spans-seeds")
 
     def runs(part: Part, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         seeds, several = part.seeds()
@@ -210,7 +223,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def post_runs(part: Part, number: int) -> np.ndarray:
         return np.unique(runs(part, number)[0])
 
-    earlier_runs = _exchange(parts, folder, n_parts, post_runs, True, "spans-runs")
+    earlier_runs = _exchange(parts, folder, n_parts, post_runs, False, "spans-runs")
     schema = T.StructType([
         T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("n_bytes", T.LongType()),
         T.StructField("spans", T.ArrayType(T.ArrayType(T.LongType()))), T.StructField("kept_sha256", T.StringType()),

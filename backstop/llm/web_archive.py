@@ -1,8 +1,8 @@
 """WARC archives written from and read into a chunked record table.
 
 A payload travels as rows ``(record, chunk_no, data)`` of bounded size, with a
-running SHA-1 beside them, so neither the writer nor the reader ever holds a
-whole record.  Payloads already archived are written as ``revisit`` records.
+running SHA-1 beside them, so beyond the page's own row neither the writer nor
+the reader ever holds a whole record.  Payloads already archived are written as ``revisit`` records.
 """
 
 from __future__ import annotations

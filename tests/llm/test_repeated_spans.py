@@ -2,9 +2,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
-from backstop.llm.repeated_spans import SPAN_BYTES, packed, repeated_spans, unpacked
+from backstop.llm.repeated_spans import SEED_BYTES, SPAN_BYTES, _least, bucket_edges, packed, repeated_spans, unpacked
+from backstop.llm.text_hashes import PrefixHash
 
 
 def brute_force(rows):
@@ -64,3 +66,12 @@ def test_packing_round_trip():
     values = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 1000, np.uint64))
     assert (unpacked(packed(values)) == values).all()
     assert len(unpacked(packed(values[:0]))) == 0
+
+
+def test_buckets_hold_about_the_same():
+    data = np.random.default_rng(5).integers(32, 127, 400_000, np.uint8)
+    windows = PrefixHash(data).windows(SEED_BYTES)
+    seeds = np.unique(_least(windows, SPAN_BYTES - SEED_BYTES + 1))
+    for values, are_seeds in ((seeds, True), (windows, False)):
+        held = np.bincount(np.searchsorted(bucket_edges(64, are_seeds), values, "right"), minlength=64)
+        assert len(held) == 64 and held.min() > 0.7 * held.mean() and held.max() < 1.3 * held.mean()
