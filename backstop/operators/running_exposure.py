@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from backstop.config import DEFAULT_BROADCAST_ROWS
 from backstop.operators.exposure_changes import GROUP, counted, exact_amount, limits_in_force
 from backstop.operators.joins import join_dimension
+from backstop.session import cut_lineage
 
 
 def _counting(allocations: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def limit_overruns(allocations: DataFrame, limits: DataFrame, report_date: str,
     met = (F.col("guarantor_name") == F.col("_name")) & (F.col("country") == F.col("_country"))
     limited = join_dimension(_counting(allocations), known, met, "inner", max_broadcast_rows, keys=(GROUP, ["_name", "_country"]))
     day = [*GROUP, "initiation_date"]
-    amounts = limited.groupBy(*day, "transaction_id", "limit_eur").agg(F.sum(exact_amount()).alias("amount"))
+    # Written once, as both the day totals and the order within a day need them.
+    amounts = cut_lineage(limited.groupBy(*day, "transaction_id", "limit_eur").agg(F.sum(exact_amount()).alias("amount")))
 
     earlier = Window.partitionBy("_name", "_country").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = amounts.groupBy(*(F.col(c).alias(n) for c, n in zip(day, ("_name", "_country", "_day")))).agg(F.sum("amount").alias("on_day"))
