@@ -4,7 +4,8 @@ the result DataFrame.
 Every job takes ``(spark, source_dir)`` plus keyword parameters with working
 defaults, so a scheduler (or a notebook) can call it directly.  The folder
 holds one Parquet file or folder per table: ``txn_ledger``,
-``receiver_registry``, ``fx_rates`` and ``txn_feed``.
+``receiver_registry``, ``fx_rates``, ``txn_feed``, ``guarantor_limits`` and
+``txn_closings``.
 """
 
 from __future__ import annotations
