@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from backstop.llm import near_dedup
 from backstop.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 
@@ -58,6 +60,25 @@ def test_components_match_all_pairs(spark, words, percent, block_sets):
     assert len(found) == len(rows)
 
 
+@pytest.mark.parametrize("paired", [1, 5])
+def test_shingles_of_many_sets_tie_them_all(spark, monkeypatch, paired):
+    monkeypatch.setattr(near_dedup, "PAIRED_SETS", paired)
+    rows = edited_copies(paired)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 3, 90)
+
+
+def test_chance_overlaps_tie_no_sets():
+    """Made-up sets that all share one shingle and little else, with a near copy of the first."""
+    rng = np.random.default_rng(5)
+    sets = [np.unique(np.append(rng.integers(0, 1 << 63, 400, np.uint64), np.uint64(7))) for _ in range(60)]
+    sets.append(np.append(sets[0][10:], np.uint64(8)))
+    odd = [near_dedup.parities(s, 90) for s in sets]
+    sizes, lengths = (np.array([len(x) for x in xs]) for xs in (sets, odd))
+    a, b = near_dedup.likely_pairs(np.zeros(61, np.int64), sizes, np.concatenate(odd).view(np.uint64), lengths, 90)
+    assert list(zip(a.tolist(), b.tolist())) == [(0, 60)]
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f g"), (2, "A b c d e f g"), (3, "z y x w v"), (4, None), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
