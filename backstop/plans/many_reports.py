@@ -20,8 +20,9 @@ from backstop.config import (
 )
 from backstop.functions.dates import lookback_start, resolve_report_date
 from backstop.functions.guarantors import strict_guarantors
+from backstop.functions.ordering import with_computed_once
 from backstop.operators.allocation import allocate_entries
-from backstop.operators.joins import join_dimension
+from backstop.operators.joins import fits_broadcast, hot_keys, join_dimension
 from backstop.operators.pivot import class_pivot
 from backstop.operators.selection import load_order
 from backstop.plans.report import guarantee_report
@@ -98,22 +99,31 @@ def view_allocations(
     if not 0 < len(views) <= MAX_VIEWS:
         raise ValueError(f"from 1 to {MAX_VIEWS} views at once, got {len(views)}")
     registries, conversions = _snapshots(registry, [v.registry for v in views]), _snapshots(rates, [v.rates for v in views])
-    loads = counting_loads(ledger, views, status, months_back).withColumn("entries", strict_guarantors("guarantors"))
-    loads = loads.where(F.size("entries") > 0)
-    numbers = F.filter(F.array(*map(F.lit, range(len(views)))), lambda k: F.getbit("views", k) == 1)
-    copies = loads.withColumn("_k", F.explode(numbers))
-    of_view = lambda values: F.element_at(F.array(*(F.lit(v).cast("string") for v in values)), F.col("_k") + 1)
-    copies = copies.withColumns({"view": of_view([v.name for v in views]), "_registry": of_view(registries), "_rates": of_view(conversions)})
+    loads = counting_loads(ledger, views, status, months_back)
 
+    # The registry is looked up once per load, before the copies: one number says which views accept the receiver.
+    accepting = F.lit(0).cast("long")
+    for snapshot in {s for s in registries if s}:
+        bits = sum(1 << k for k, s in enumerate(registries) if s == snapshot)
+        accepting = F.when(F.col("_snap") == F.lit(snapshot), F.lit(bits).cast("long")).otherwise(accepting)
     known = registry.where(F.col("partition_date").isin({s for s in registries if s}))
     known = known.groupBy(F.col("receiver_account").alias("_acct"), F.col("partition_date").alias("_snap")).agg(F.min("country").alias("_ctry"))
-    accepted = (F.col("receiver_name") == F.col("_acct")) & (F.col("country") == F.col("_ctry")) & (F.col("_registry") == F.col("_snap"))
-    registered = join_dimension(copies, known, accepted, "left_semi", max_broadcast_rows,
-                                keys=(["receiver_name", "country", "_registry"], ["_acct", "_ctry", "_snap"]))
+    known = known.groupBy("_acct", "_ctry").agg(F.bit_or(accepting).alias("_accepting"))
+    on, small = (["receiver_name", "country"], ["_acct", "_ctry"]), fits_broadcast(known, max_broadcast_rows)
+    hot = None if small else hot_keys(ledger.where(F.col("status") == F.lit(status)), on[0])
+    registered = join_dimension(loads, known, (F.col("receiver_name") == F.col("_acct")) & (F.col("country") == F.col("_ctry")), "inner",
+                                broadcast=small, keys=on, hot=hot)
+    registered = registered.withColumn("views", F.col("views").bitwiseAND(F.col("_accepting"))).where("views != 0")
+
+    registered = with_computed_once(registered, "entries", strict_guarantors("guarantors")).where(F.size("entries") > 0)
+    numbers = F.filter(F.array(*map(F.lit, range(len(views)))), lambda k: F.getbit("views", k) == 1)
+    copies = registered.withColumn("_k", F.explode(numbers))
+    of_view = lambda values: F.element_at(F.array(*(F.lit(v).cast("string") for v in values)), F.col("_k") + 1)
+    copies = copies.withColumns({"view": of_view([v.name for v in views]), "_rates": of_view(conversions)})
 
     in_force = rates.where(F.col("partition_date").isin({s for s in conversions if s}) & (F.col("to_currency") == F.lit(target)))
     in_force = in_force.groupBy(F.col("from_currency").alias("_from"), F.col("partition_date").alias("_day")).agg(F.min("rate").alias("_rate"))
-    converted = join_dimension(registered, in_force, (F.col("currency") == F.col("_from")) & (F.col("_rates") == F.col("_day")), "inner",
+    converted = join_dimension(copies, in_force, (F.col("currency") == F.col("_from")) & (F.col("_rates") == F.col("_day")), "inner",
                                max_broadcast_rows, keys=(["currency", "_rates"], ["_from", "_day"]))
     converted = converted.withColumn("amount", (F.col("amount") * F.col("_rate")).cast(CONVERTED_AMOUNT))
     return allocate_entries(converted, F.col("entries"), "percentage", keep=["view"])

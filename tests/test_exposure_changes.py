@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from backstop import jobs
 from backstop.functions.dates import month_ends
 from backstop.operators import allocation, enrich, exposure_changes, history, selection
-from backstop.plans.many_reports import reports_for_dates
+from backstop.plans.many_reports import ReportView, reports_for_dates, view_allocations
 from backstop.plans.report import guarantee_report
 from backstop.schemas import LIMITS, MEASURES
 from backstop.sources.tables import Sources
@@ -48,6 +48,17 @@ def test_reports_of_many_dates_equal_single_ones(spark, data_root, folder):
         assert compare([r for r in rows if r.partition_date == d], single.collect()) is None
 
 
+def test_large_registry_is_joined_before_loads_are_copied(spark):
+    ledger, registry, rates = R.ledger(spark, R.SEED_LEDGER), R.registry(spark, R.SEED_REGISTRY), R.rates(spark, R.SEED_RATES)
+    views = [ReportView.on(d) for d in ("2025-01-31", "2025-02-28")]
+    found = view_allocations(ledger, registry, rates, views, max_broadcast_rows=0)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    copied = next(i for i, line in enumerate(plan) if "getbit" in line and "Generate" in line)
+    checked = next(i for i, line in enumerate(plan) if "Join" in line and "_acct" in line)
+    assert copied < checked  # a plan lists later steps first
+    assert sorted(map(str, found.collect())) == sorted(map(str, view_allocations(ledger, registry, rates, views).collect()))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_restatement_equals_two_reports(spark, data_root, folder):
     source, d, until = os.path.join(data_root, folder), "2025-02-25", "2025-05-31"
