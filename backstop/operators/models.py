@@ -16,6 +16,7 @@ from backstop.functions.dates import is_iso_date, month_ends, resolve_report_dat
 from backstop.functions.guarantors import strict_guarantors
 from backstop.functions.ordering import ascending_nulls_last, first_per_key
 from backstop.operators.selection import LEDGER_TIE_BREAK
+from backstop.session import cut_lineage
 
 # Modified z-score (Iglewicz and Hoaglin): 0.6745 * (x - median) / MAD, with
 # |score| above 3.5 marking an outlier.
@@ -116,7 +117,7 @@ def closure_examples(ledger: DataFrame, horizon_days: int = 30) -> DataFrame:
 
 def closure_pipeline() -> Pipeline:
     cats = ["txn_class", "country", "currency"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats],
                             handleInvalid="keep")
     assembler = VectorAssembler(
@@ -124,7 +125,7 @@ def closure_pipeline() -> Pipeline:
         outputCol="features",
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def closure_propensity(ledger: DataFrame, horizon_days: int = 30, test_fraction: float = 0.2, seed: int = 7):
@@ -135,11 +136,12 @@ def closure_propensity(ledger: DataFrame, horizon_days: int = 30, test_fraction:
     where the horizon is not over yet) and score, the probability of closing
     within the horizon.
     """
-    examples = closure_examples(ledger, horizon_days)
+    # Fitting and scoring read the candidates many times, so they are worked out once.
+    candidates = cut_lineage(closure_candidates(ledger, horizon_days))
+    examples, recent = (candidates.where(c).drop("window_over") for c in ("window_over", "NOT window_over"))
     train, test = examples.randomSplit([1 - test_fraction, test_fraction], seed=seed)
     model = closure_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
-    recent = closure_candidates(ledger, horizon_days).where("NOT window_over").drop("window_over")
     parts = [part.withColumn("split", F.lit(name)) for name, part in (("train", train), ("test", test), ("recent", recent))]
     scored = model.transform(parts[0].unionByName(parts[1]).unionByName(parts[2]))
     out = scored.select(

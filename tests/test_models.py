@@ -89,6 +89,16 @@ def test_recent_open_transactions_are_scored(spark):
     assert all(got[i].label == (1.0 if i % 3 == 0 and i < 80 else None if i >= 60 else 0.0) for i in got)
 
 
+def test_scoring_does_not_read_the_ledger_again(spark, scratch):
+    # Made-up ledger: every other transaction closes after 5 days.
+    rows = [R.txn(f"T{i}", partition="2025-01-01", initiated="2025-01-01") for i in range(60)]
+    rows += [R.txn(f"T{i}", status="CLOSED", partition="2025-01-06", initiated="2025-01-01") for i in range(0, 60, 2)]
+    rows.append(R.txn("LAST", partition="2025-03-01", initiated="2025-03-01"))
+    R.ledger(spark, rows).write.parquet(f"{scratch}/ledger")
+    scores, _ = models.closure_propensity(spark.read.parquet(f"{scratch}/ledger"))
+    assert scores.inputFiles() == [] and scores.count() == 61
+
+
 def test_closure_scores_are_calibrated_on_the_ledger(spark, data_root):
     scores, auc = models.closure_propensity(Sources(spark, os.path.join(data_root, "sf0.01")).ledger)
     test = scores.where(F.col("split") == "test").toPandas()
