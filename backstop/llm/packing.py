@@ -29,8 +29,8 @@ BALANCE_TOKENS = 1024
 # Tokens packed together.  A task packs its documents in blocks of this size,
 # which bounds its memory and leaves at most one padded sequence per block.
 BLOCK_TOKENS = 1 << 22
-# Words whose ids a task remembers before it starts anew.
-MAX_WORDS = 1_000_000
+# Words whose ids a task remembers before it starts anew: some 50 MB.
+MAX_WORDS = 200_000
 
 MARKS = ".,;:!?*#$%&|"
 # Below this character, letters have one normal form and one lower case each.
