@@ -1,11 +1,11 @@
 """Align the tokens of two tokenizers over the same texts.
 
-Both tokenizers encode the whole text, stretch by stretch, and a stretch met
-before is not encoded again.  Where a token of each ends at the same byte and the
-next token of each opens with a space, as at the ends of all stretches, the text
-is cut into windows of token ids, mostly of a word each.  How the tokens within a
-window overlap depends on its ids alone, so it is worked out once for each pair
-of id tuples and looked up from then on.
+Both tokenizers encode whole texts.  Their tokens cover the same bytes, so the
+bytes at which tokens end say everything else: between two such bytes lies one
+token of each vocabulary, which are linked, and where tokens of both end, a group
+of tokens is complete.  This is worked out with arrays over a few hundred
+thousand characters at a time, so a task needs the same memory however many
+texts it reads.
 
 The links between overlapping tokens, counted over all documents, tell which
 tokens of one vocabulary stand for which of the other.
@@ -16,12 +16,13 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -33,22 +34,14 @@ from backstop.llm.staging import column, stage
 
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A stretch from a space that follows a character other than white space to the
-# next such space.  No token of either vocabulary reaches over its ends.
-STRETCH = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
-# Stretches and windows that a task remembers at least, up to this length.
-REMEMBERED = 100_000
-LONGEST = 64
 # Longest table of linked pairs shipped to every executor (16 bytes each); a
 # longer one is joined by a shuffle.
 BROADCAST_PAIRS = 4_000_000
 
-# Rows whose alignments a task holds at once.
-ROWS = 500
+# Bytes of text that a task aligns at once; a longer text is aligned alone.
+TEXT_BYTES = 500_000
 SUMS = ("n_links", "n_best", "count_sum")
 
-Window = tuple[str, int, tuple[int, ...]]
-
 
 def default_tokenizers() -> tuple[str, str]:
     """The byte-level and the piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -60,30 +53,14 @@ def _piece_bytes(piece: str) -> bytes:
     return bytes([int(piece[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", piece) else piece.replace("▁", " ").encode()
 
 
-class Recent:
-    """What was last worked out by key; between once and twice ``REMEMBERED`` values."""
-
-    def __init__(self, work: Callable[[list], list], length: Callable[[object], int]):
-        self.work, self.length = work, length
-        self.new: dict = {}
-        self.old: dict = {}
-
-    def find(self, keys: list) -> list:
-        found = list(map(self.new.get, keys))
-        if None in found:
-            missing = {key for key, value in zip(keys, found) if value is None}
-            known = {key: self.old[key] for key in missing if key in self.old}
-            unknown = [key for key in missing if key not in known]
-            known.update(zip(unknown, self.work(unknown)))
-            found = [known[key] if value is None else value for key, value in zip(keys, found)]
-            self.new.update((key, value) for key, value in known.items() if self.length(key) <= LONGEST)
-            if len(self.new) >= REMEMBERED:
-                self.old, self.new = self.new, {}
-        return found
+def _joined(values: pa.Array, counts: np.ndarray) -> pa.Array:
+    """``values`` put together, the first ``counts[0]`` of them, then the next ``counts[1]``, and so on."""
+    ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(ends, values), pa.scalar(b"", values.type))
 
 
 class TokenAligner:
-    """Two vocabularies, and what was found with them so far."""
+    """Two vocabularies, with the bytes of their tokens and how their ids are written."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         names, model = byte_names(), json.loads(byte_level)
@@ -91,69 +68,61 @@ class TokenAligner:
         ranks = {bytes(names[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
         self.byte_level = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.bytes = ({i: token for token, i in ranks.items()}, dict(enumerate(map(_piece_bytes, map(self.pieces.id_to_piece, range(len(self.pieces)))))))
-        self.sizes = [np.array([len(t.get(i, b"")) for i in range(max(t) + 1)]) for t in self.bytes]
-        self.spaced = [np.array([t.get(i, b"")[:1] == b" " for i in range(max(t) + 1)]) for t in self.bytes]
-        self.token_sizes = [s.tolist() for s in self.sizes]
-        self.stretches = Recent(self._encode, len)
-        self.windows = Recent(lambda keys: [self._window(*k) for k in keys], lambda key: len(key[0]))
-
-    def _encode(self, stretches: list[str]) -> list[tuple]:
-        """Tokens in both vocabularies and windows of each stretch; nothing for
-        one that a vocabulary does not give back byte by byte."""
-        # The library writes the first space itself, but not before an empty text.
-        pieces = self.pieces.encode([s[1:] for s in stretches], num_threads=1)
-        tokens, keys, piece_bytes = [], [], self.bytes[1].__getitem__
-        for stretch, b in zip(stretches, pieces):
-            ids = tuple(self.byte_level.encode_ordinary(stretch)), tuple(b) or (self.pieces.piece_to_id("▁"),)
-            # Byte-level tokens always give every byte back.
-            whole = b"".join(map(piece_bytes, ids[1])) == stretch.encode()
-            tokens.append(ids if whole else None)
-            keys.append([] if not whole else self._cut(*ids) if " " in stretch[1:] else [ids])
-        windows = iter(self.windows.find(list(chain.from_iterable(keys))))
-        return [(len(ids[0]), len(ids[1]), list(islice(windows, len(k)))) if ids else () for ids, k in zip(tokens, keys)]
-
-    def _cut(self, *ids: tuple[int, ...]) -> list[tuple[tuple[int, ...], ...]]:
-        """The windows between shared ends before tokens that open with a space."""
-        starts, marked = [], []
-        for i, sizes, spaced in zip(map(np.array, ids), self.sizes, self.spaced):
-            starts.append(np.cumsum(sizes[i]) - sizes[i])
-            marked.append(starts[-1][spaced[i]])
-        anchors = np.intersect1d(*marked, assume_unique=True)
-        cuts = [[*np.searchsorted(s, anchors).tolist(), len(i)] for s, i in zip(starts, ids)]
-        return list(zip(*([i[m:n] for m, n in zip(c, c[1:])] for i, c in zip(ids, cuts))))
-
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> Window:
-        """How two ways to cut the same bytes overlap, and where both end at the same byte."""
-        a_sizes, b_sizes = self.token_sizes
-        if len(a) == 1 == len(b):
-            return f"{a[0]}|{b[0]}", 1, (a[0] << 32 | b[0],)
-        links, groups = [], []
-        i = j = first_a = first_b = 0
-        a_end, b_end = a_sizes[a[0]], b_sizes[b[0]]
-        while True:
-            links.append(a[i] << 32 | b[j])
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                alone = i - first_a == 1 == j - first_b
-                groups.append(f"{a[first_a]}|{b[first_b]}" if alone else f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-                if i == len(a):
-                    return ";".join(groups), len(groups), tuple(links)
-            if step_a:
-                a_end += a_sizes[a[i]]
-            if step_b:
-                b_end += b_sizes[b[j]]
-
-    def align(self, text: str | None) -> tuple[int, int, list[Window]]:
-        """Tokens in both vocabularies and the windows they form; none where the
-        text is empty or a vocabulary does not give every byte back."""
-        found = self.stretches.find(STRETCH.findall(" " + text)) if text else []
-        if not found or () in found:
-            return 0, 0, []
-        n_a, n_b, windows = zip(*found)
-        return sum(n_a), sum(n_b), list(chain.from_iterable(windows))
+        self.piece_bytes = pa.array([_piece_bytes(self.pieces.id_to_piece(i)) for i in range(len(self.pieces))], pa.binary())
+        self.piece_sizes = pc.binary_length(self.piece_bytes).to_numpy()
+        self.byte_level_sizes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self.byte_level_sizes[list(ranks.values())] = list(map(len, ranks))
+        # Every id with each sign that may follow it in a list of groups.
+        written = [f"{i}{sign}" for i in range(len(self.byte_level_sizes)) for sign in (",", "|")]
+        self.first_piece = len(written)
+        self.written = pa.array(written + [f"{i}{sign}" for i in range(len(self.pieces)) for sign in (",", ";", "")])
+
+    def _encode(self, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of all texts in both vocabularies, and how many each text has; none for
+        a text that is empty or that the pieces do not give back byte by byte."""
+        texts = texts.fill_null("")
+        plain = texts.to_pylist()
+        ids = self.pieces.encode(plain, num_threads=1)
+        counts = np.array(list(map(len, ids)), np.int64)
+        b = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
+        spaced = pc.binary_join_element_wise("", texts, " ").cast(pa.binary())
+        whole = pc.equal(_joined(self.piece_bytes.take(pa.array(b)), counts), spaced).to_numpy(zero_copy_only=False)
+        # Byte-level tokens always give every byte back.
+        ids = [self.byte_level.encode_ordinary(" " + text) if kept else () for text, kept in zip(plain, whole)]
+        a_counts = np.array(list(map(len, ids)), np.int64)
+        a = np.fromiter(chain.from_iterable(ids), np.int64, a_counts.sum())
+        return [a, b[np.repeat(whole, counts)]], [a_counts, counts * whole]
+
+    def align(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, pa.Array]:
+        """For each text its tokens in both vocabularies, its groups, the groups
+        written out, and how often which ids are linked."""
+        (a, b), (n_a, n_b) = self._encode(texts)
+        ends = [np.cumsum(sizes[ids]) for sizes, ids in ((self.byte_level_sizes, a), (self.piece_sizes, b))]
+        ending = np.zeros((2, ends[0][-1] + 1 if len(a) else 0), bool)
+        for side, at in zip(ending, ends):
+            side[at] = True
+        ending = ending[:, ending.any(0)]
+        # The token of each vocabulary that covers the bytes before each end.
+        i, j = np.cumsum(ending, 1) - ending
+        text_of = np.repeat(np.arange(len(texts)), n_a)
+        found, times = np.unique((text_of[i] * len(self.byte_level_sizes) + a[i]) * len(self.piece_sizes) + b[j], return_counts=True)
+        found, linked_b = np.divmod(found, len(self.piece_sizes))
+        found, linked_a = np.divmod(found, len(self.byte_level_sizes))
+        fields = [pa.array(linked_a, pa.int32()), pa.array(linked_b, pa.int32()), pa.array(times, pa.int64())]
+        bounds = pa.array(np.searchsorted(found, np.arange(len(texts) + 1)), pa.int32())
+        links = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["a", "b", "n"]))
+
+        last_a, last_b = (side[ending.all(0)] for side in (i, j))
+        size_a, size_b = (np.diff(last, prepend=-1) for last in (last_a, last_b))
+        signs = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        signs[0][last_a] = signs[1][last_b] = 1
+        signs[1][np.cumsum(n_b)[n_b > 0] - 1] = 2
+        # Each group lists its tokens of the first vocabulary before those of the second.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(last_b + 1 - size_b, size_a)] = a * 2 + signs[0]
+        order[np.arange(len(b)) + np.repeat(last_a + 1, size_b)] = self.first_piece + b * 3 + signs[1]
+        groups = _joined(self.written.take(pa.array(order)), n_a + n_b)
+        return n_a, n_b, np.bincount(text_of[last_a], minlength=len(texts)), groups, links
 
 
 @lru_cache(1)
@@ -170,24 +139,15 @@ def _aligned_rows(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame
         "n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int, n: long>>"
     ).fields])
 
-    def rows(ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
-        aligner, found, ends, links = _aligner(*models.value), [], [0], []
-        for text in texts:
-            n_a, n_b, windows = aligner.align(text)
-            pairs, times = np.unique(np.array(list(chain.from_iterable(w[2] for w in windows)), np.int64), return_counts=True)
-            links.append((pairs, times))
-            ends.append(ends[-1] + len(pairs))
-            found.append((n_a, n_b, sum(w[1] for w in windows), ";".join(w[0] for w in windows)))
-        pairs, times = (np.concatenate(x) for x in zip(*links))
-        fields = [pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32)), pa.array(times.astype(np.int64))]
-        listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["a", "b", "n"]))
-        return pa.RecordBatch.from_arrays([ids, *map(pa.array, zip(*found)), listed], names=schema.names)
-
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(*models.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
-                yield rows(column(part, "id"), column(part, "text").to_pylist())
+            ids, texts = column(batch, "id"), column(batch, "text")
+            read = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)) // TEXT_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(read)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                found = aligner.align(texts[start:end])
+                yield pa.RecordBatch.from_arrays([ids[start:end], *map(pa.array, found)], names=schema.names)
 
     return docs.select("id", "text").mapInArrow(align, schema)
 

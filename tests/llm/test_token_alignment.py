@@ -1,12 +1,14 @@
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
 from backstop.llm.packing import byte_names
-from backstop.llm.token_alignment import align_tokens, default_tokenizers
+from backstop.llm.token_alignment import TokenAligner, align_tokens, default_tokenizers
 
 ODD = [
     None, "", " ", "  ", "\n", "\n\n b", "\n  b", "a\n  b", "a \nb", "a \n b  c\t d \r\n", "x" * 3000, "  lead", "trail  ", "é▁x", "don't I'll",
@@ -75,3 +77,26 @@ def test_repeated_and_null_ids_and_no_rows(spark):
     found = align_tokens(docs, *default_tokenizers(), digest=True)
     assert sorted((str(r.doc_id), r.n_links, len(r.groups)) for r in found.collect()) == [("1", 1, 64), ("1", 1, 64), ("2", 0, 0), ("None", 2, 64)]
     assert align_tokens(docs.limit(0), *default_tokenizers()).count() == 0
+
+
+def test_aligned_texts_leave_nothing_in_memory():
+    byte_path, piece_path = default_tokenizers()
+    with open(byte_path, encoding="utf-8") as a, open(piece_path, "rb") as b:
+        aligner = TokenAligner(a.read(), b.read())
+    rng = random.Random(3)
+    tracemalloc.start()
+    try:
+        for _ in range(20):
+            # Made-up words, so that hardly any comes twice.
+            aligner.align(pa.array([" ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(1000))]))
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_texts_between_short_ones(spark):
+    texts = ["one " * 150_000, "one", None, "one two " * 40_000, "two", "", "one " * 40_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: (r.n_links, r.groups.count("|")) for r in align_tokens(docs, *default_tokenizers()).collect()}
+    # The space at the end of a text is a token too.
+    assert found == {i: (n, n) for i, n in enumerate([150_001, 1, 0, 80_001, 1, 0, 40_001])}
