@@ -33,7 +33,8 @@ def _measures(cls: Column, amount: Column) -> list[Column]:
     for c in CLASSES:
         v = F.when(cls == F.lit(c), amount)
         out.append(F.sum(v).alias(f"{c}_sum"))
-        out.append(F.avg(v).alias(f"{c}_avg"))
+        # Not avg(), which would carry a second copy of the sum through the shuffle.
+        out.append((F.sum(v) / F.count(v)).alias(f"{c}_avg"))
     return out
 
 

@@ -30,6 +30,8 @@ from backstop.schemas import CONVERTED_AMOUNT, REPORT_COLUMNS
 
 # Views worked out together: a row's views are the bits of one number.
 MAX_VIEWS = 60
+# From so many views on, guarantor entries meet by guarantor before they are copied for each view.
+GATHERED_VIEWS = 4
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,11 @@ def view_allocations(
                                 broadcast=small, keys=on, hot=hot)
     registered = registered.withColumn("views", F.col("views").bitwiseAND(F.col("_accepting"))).where("views != 0")
 
-    registered = with_computed_once(registered, "entries", strict_guarantors("guarantors")).where(F.size("entries") > 0)
+    registered = with_computed_once(registered, "entries", strict_guarantors("guarantors")).withColumn("entry", F.explode("entries"))
+    if len(views) >= GATHERED_VIEWS:
+        # One entry is moved instead of its copies, and the copies add up where they are made. The key is a
+        # hash, so later sums don't rely on this placement and adaptive execution may split a large guarantor.
+        registered = registered.withColumn("_place", F.xxhash64("entry.name", "country")).hint("rebalance", "_place")
     numbers = F.filter(F.array(*map(F.lit, range(len(views)))), lambda k: F.getbit("views", k) == 1)
     copies = registered.withColumn("_k", F.explode(numbers))
     of_view = lambda values: F.element_at(F.array(*(F.lit(v).cast("string") for v in values)), F.col("_k") + 1)
@@ -126,7 +132,7 @@ def view_allocations(
     converted = join_dimension(copies, in_force, (F.col("currency") == F.col("_from")) & (F.col("_rates") == F.col("_day")), "inner",
                                max_broadcast_rows, keys=(["currency", "_rates"], ["_from", "_day"]))
     converted = converted.withColumn("amount", (F.col("amount") * F.col("_rate")).cast(CONVERTED_AMOUNT))
-    return allocate_entries(converted, F.col("entries"), "percentage", keep=["view"])
+    return allocate_entries(converted, F.array("entry"), "percentage", keep=["view"])
 
 
 def reports_for_dates(ledger: DataFrame, registry: DataFrame, rates: DataFrame, dates: Sequence[str],

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from backstop.functions.dates import is_iso_date, resolve_report_date
 from backstop.schemas import LEDGER, LEDGER_COLUMNS, REPORT
-from backstop.session import new_run_dir
+
+
+def _report_files(spark: SparkSession, path: str) -> set[str]:
+    try:
+        return set(spark.read.schema(REPORT).parquet(path).inputFiles())
+    except AnalysisException:
+        return set()
 
 
 def write_report(report: DataFrame, path: str, mode: str = "append", dates: Sequence[str] = ()) -> None:
@@ -24,15 +31,15 @@ def write_report(report: DataFrame, path: str, mode: str = "append", dates: Sequ
     if mode == "append":
         report.write.partitionBy("partition_date").mode("append").parquet(path)
     elif mode == "replace_dates":
-        # Written once before, so the report is not computed again to see which dates have rows.
         spark = report.sparkSession
-        rows_dir = new_run_dir(spark, "report_rows")
-        report.write.parquet(rows_dir)
-        rows = spark.read.schema(report.schema).parquet(rows_dir)
-        present = {r.partition_date for r in rows.select("partition_date").distinct().collect()}
-        rows.write.partitionBy("partition_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-        for d in sorted(set(dates) - present):
-            rows.where(F.lit(False)).drop("partition_date").coalesce(1).write.mode("overwrite").parquet(f"{path}/partition_date={d}")
+        before = _report_files(spark, path)
+        report.write.partitionBy("partition_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        # A date with rows has new files now.
+        written = {f.rsplit("/", 2)[-2] for f in _report_files(spark, path) - before}
+        for d in sorted(set(dates)):
+            if f"partition_date={d}" not in written:
+                empty = spark.createDataFrame([], report.drop("partition_date").schema)
+                empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/partition_date={d}")
     else:
         raise ValueError(f"unknown mode {mode!r}")
 

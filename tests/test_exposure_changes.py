@@ -36,6 +36,13 @@ def near(a, b):
     return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_entries_are_shuffled_before_they_are_copied_for_each_date(spark, small_dir):
+    s = Sources(spark, small_dir)
+    reports = reports_for_dates(s.ledger, s.registry, s.rates, month_ends("2024-06-01", "2024-12-31"))
+    later, earlier = reports._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert "_k#" in later and "_k#" not in earlier
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_reports_of_many_dates_equal_single_ones(spark, data_root, folder):
     s = Sources(spark, os.path.join(data_root, folder))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from backstop import jobs
 from backstop.functions.dates import month_ends
 from backstop.plans import current_state, runs
+from backstop.schemas import REPORT
+from backstop.session import work_root
 from backstop.sources import files, jdbc
 from backstop.sources.files import read_report
 from backstop.sources.tables import Sources, read_table
@@ -29,6 +31,19 @@ def test_append_twice_doubles_and_replace_does_not(spark, small_dir, scratch):
     assert dict(read_report(spark, target).dtypes)["partition_date"] == "string"
 
 
+def test_replacing_dates_writes_rows_once(spark, scratch):
+    target = os.path.join(scratch, "g")
+    report = lambda *dates: spark.createDataFrame([{"guarantor_name": "G", "country": "ES", "partition_date": d} for d in dates], REPORT)
+    dates = ["2025-01-31", "2025-02-28", "2025-03-31"]
+    files.write_report(report(*dates), target, "replace_dates", dates)
+    kept = work_root(spark).removeprefix("file:")
+    before = os.listdir(kept)
+    # No rows for the first date now, the last one is not asked for.
+    files.write_report(report(dates[1], dates[1]), target, "replace_dates", dates[:2])
+    assert os.listdir(kept) == before
+    assert [read_report(spark, target, d).count() for d in dates] == [0, 2, 1]
+
+
 def test_overwrite_job_is_idempotent(spark, small_dir, scratch):
     target = os.path.join(scratch, "g")
     a = jobs.guarantee_report_overwrite(spark, small_dir, target=target).collect()
